@@ -163,9 +163,10 @@ def account_lists(alerts: DataFrame, predict: DataFrame) -> DataFrame:
             .where(F.col("acct").isNotNull()).distinct())
 
 
-def features_aligned_from_clean(clean: DataFrame, alerts: DataFrame, predict: DataFrame) -> DataFrame:
-    """The default feature table over cleaned transfers (amounts coerced to 0)."""
-    raw = raw_account_features(clean, ledger_mean(clean, 0.0), small_floor=SMALL_FLOOR)
+def finish_aligned(raw: DataFrame, alerts: DataFrame, predict: DataFrame) -> DataFrame:
+    """From per-account raw aggregates (NULL for absent sides, with
+    ``min_code``) to the aligned table: add list-only accounts, derive the
+    ratios from the unfilled values, then zero-fill and attach the bank code."""
     universe = raw.join(account_lists(alerts, predict), "acct", "full")
     derived = _with_derived(universe, "aligned")
     acct_type = F.coalesce(format_code("min_code"), F.lit(HOME_BANK_CODE))
@@ -173,6 +174,12 @@ def features_aligned_from_clean(clean: DataFrame, alerts: DataFrame, predict: Da
                           acct_type.alias("acct_type"))
 
 
+def features_aligned_from_clean(clean: DataFrame, alerts: DataFrame, predict: DataFrame) -> DataFrame:
+    """The default feature table over cleaned transfers (amounts coerced to 0)."""
+    raw = raw_account_features(clean, ledger_mean(clean, 0.0), small_floor=SMALL_FLOOR)
+    return finish_aligned(raw, alerts, predict)
+
+
 def features_aligned(ledger: DataFrame, alerts: DataFrame, predict: DataFrame) -> DataFrame:
     """44 features and one bank code for every account of the universe.
 

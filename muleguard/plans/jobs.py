@@ -342,3 +342,147 @@ def f1_threshold_curve_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tune_threshold_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.tune_threshold(_stand_in_training_scores(spark, base_dir))
+
+
+# ---------------------------------------------------------------- models
+
+def _model_inputs(spark: SparkSession, base_dir: str):
+    """Written labelled training table and the listed accounts' feature rows."""
+    from muleguard.operators.features import FEATURE_COLUMNS
+    _, _, predict = load_tables(spark, base_dir)
+    features = sinks.materialize(spark, features_table(spark, base_dir), work_path(spark, "features"))
+    training = acc.label_accounts(acc.training_accounts(features, predict), load_tables(spark, base_dir)[1])
+    training = sinks.materialize(spark, training.select("acct", *FEATURE_COLUMNS, "label"),
+                                 work_path(spark, "training"))
+    scoring = acc.scoring_accounts(features, predict).select("acct", *FEATURE_COLUMNS)
+    return training, scoring, list(FEATURE_COLUMNS)
+
+
+def _fit_score_job(spark: SparkSession, base_dir: str, spec_of, threshold: float,
+                   strict: bool) -> DataFrame:
+    from muleguard.operators import models as mdl
+    training, scoring, cols = _model_inputs(spark, base_dir)
+    return mdl.fit_and_score(training, scoring, spec_of(len(cols)), cols, threshold, strict)
+
+
+def random_forest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Default 100-tree forest; label is the likelier class."""
+    from muleguard.operators import models as mdl
+    return _fit_score_job(spark, base_dir, mdl.random_forest_spec, 0.5, True)
+
+
+def decision_tree_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One unlimited-depth tree on home-bank training accounts."""
+    from muleguard.operators import models as mdl
+    return _fit_score_job(spark, base_dir, lambda n: mdl.decision_tree_spec(), 0.5, True)
+
+
+def weighted_forest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class-weighted 300-tree forest of depth 10, labelled at 0.2."""
+    from muleguard.operators import models as mdl
+    return _fit_score_job(spark, base_dir, mdl.weighted_forest_spec, 0.2, False)
+
+
+def balanced_forest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """500 trees grown on class-balanced samples, labelled at 0.5."""
+    from muleguard.operators import models as mdl
+    return _fit_score_job(spark, base_dir, mdl.balanced_forest_spec, 0.5, False)
+
+
+def score_accounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alert probability of every listed account under the balanced forest."""
+    return balanced_forest_job(spark, base_dir)
+
+
+def subsample_weighted_forest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """600 unlimited-depth trees with balanced class weights."""
+    from muleguard.operators import models as mdl
+    return _fit_score_job(spark, base_dir, mdl.subsample_weighted_forest_spec, 0.5, False)
+
+
+def tuned_classifier_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Split, fit, tune the threshold, refit, label the listed accounts."""
+    from muleguard.plans.pipelines import tuned_classifier
+    training, scoring, cols = _model_inputs(spark, base_dir)
+    return tuned_classifier(training, scoring, cols).scored
+
+
+def validation_f1_aligned_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hold-out F1 and threshold of the validation stage."""
+    from muleguard.plans.pipelines import tuned_classifier
+    training, scoring, cols = _model_inputs(spark, base_dir)
+    r = tuned_classifier(training, scoring, cols)
+    return spark.createDataFrame(
+        [(r.threshold, r.validation_f1, r.validation_rows, r.validation_positives)],
+        "threshold double, f1 double, validation_rows long, validation_positives long")
+
+
+def stratified_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from muleguard.operators import sampling as smp
+    training, _, _ = _model_inputs(spark, base_dir)
+    return smp.stratified_split(training.select("acct", "label")).select(
+        "acct", F.col("label").cast("int").alias("label"), "is_validation")
+
+
+def class_weights_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from muleguard.operators import sampling as smp
+    training, _, _ = _model_inputs(spark, base_dir)
+    return smp.class_weights(training.select("acct", "label")).select(
+        "acct", F.col("label").cast("int").alias("label"), F.col("weight").cast("double"))
+
+
+def standardize_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training and listed rows rescaled with training statistics."""
+    from muleguard.operators import sampling as smp
+    training, scoring, cols = _model_inputs(spark, base_dir)
+    train, score = smp.standardize(training.drop("label"), scoring, cols)
+    return (train.select("acct", F.lit("train").alias("role"), "features")
+            .unionByName(score.select("acct", F.lit("score").alias("role"), "features")))
+
+
+def _smote_job(spark: SparkSession, base_dir: str, method: str) -> DataFrame:
+    from muleguard.operators import sampling as smp
+    training, scoring, cols = _model_inputs(spark, base_dir)
+    train, _ = smp.standardize(training, scoring, cols)
+    return smp.smote(train.select("acct", "label", "features"), method=method)
+
+
+def smote_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Standardized training rows balanced with exact-neighbour SMOTE."""
+    return _smote_job(spark, base_dir, "exact")
+
+
+def approx_smote_neighbours_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Standardized training rows balanced with approximate-neighbour SMOTE."""
+    return _smote_job(spark, base_dir, "approximate")
+
+
+def feature_importance_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 15 most important features of the weighted forest fitted after
+    standardization and SMOTE."""
+    from muleguard.plans.pipelines import importance_table, rebalanced_weighted_forest
+    training, scoring, cols = _model_inputs(spark, base_dir)
+    model, _ = rebalanced_weighted_forest(spark, training, scoring, cols)
+    return importance_table(spark, model, cols)
+
+
+# ---------------------------------------------------------------- pipelines
+
+def aligned_alert_prediction_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The default end-to-end prediction; writes features and result file."""
+    from muleguard.plans.pipelines import aligned_alert_prediction
+    ledger, alerts, predict = load_tables(spark, base_dir)
+    return aligned_alert_prediction(spark, ledger, alerts, predict,
+                                    work_path(spark, "result"), work_path(spark, "features"))
+
+
+def enhanced_alert_prediction_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from muleguard.plans.pipelines import enhanced_alert_prediction
+    ledger, alerts, predict = load_tables(spark, base_dir)
+    return enhanced_alert_prediction(spark, ledger, alerts, predict, work_path(spark, "result")).predictions
+
+
+def basic_alert_prediction_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    from muleguard.plans.pipelines import basic_alert_prediction
+    ledger, alerts, predict = load_tables(spark, base_dir)
+    return basic_alert_prediction(spark, ledger, alerts, predict, work_path(spark, "result"))

@@ -9,6 +9,7 @@ the session has none (local runs and tests).
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,12 +42,21 @@ def build_session(app_name: str = "muleguard", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session."""
+    """The shared checkpoint folder named by the session.
+
+    A local-mode session without one gets a fresh temporary folder; on a
+    cluster the folder must be configured, since executors on other machines
+    cannot reach a machine-local folder.
+    """
     found = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
-    if not found:
-        raise RuntimeError(
-            f"no checkpoint folder: set {CHECKPOINT_CONF} to a folder all executors share")
-    return found.rstrip("/")
+    if found:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(found)
+        return found.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="run-"))
+    raise RuntimeError(
+        f"no checkpoint folder: set {CHECKPOINT_CONF} to a folder all executors share")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
