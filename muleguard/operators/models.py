@@ -24,6 +24,9 @@ from muleguard.sources.sinks import materialize
 VECTOR = "_vec"
 MAX_DEPTH = 30  # MLlib's deepest tree; stands in for "unlimited depth"
 MAX_BINS = 64
+# Memory for node statistics per pass over the data: more nodes split per pass,
+# fewer passes for deep or many trees.
+MAX_MEMORY_MB = 1024
 
 
 def features_per_split(n_features: int) -> str:
@@ -93,7 +96,8 @@ class ProbabilityModel:
 
 def _estimator(spec: ForestSpec, trees: int, seed: int, weight_col: str | None):
     common = dict(featuresCol=VECTOR, labelCol="label", maxDepth=spec.max_depth,
-                  maxBins=MAX_BINS, minInstancesPerNode=spec.min_leaf, impurity="gini", seed=seed)
+                  maxBins=MAX_BINS, minInstancesPerNode=spec.min_leaf, impurity="gini", seed=seed,
+                  maxMemoryInMB=MAX_MEMORY_MB)
     if weight_col:
         common["weightCol"] = weight_col
     if spec.single_tree:
@@ -132,7 +136,8 @@ def fit(train: DataFrame, spec: ForestSpec) -> ProbabilityModel:
         return _estimator(spec, sizes[b], spec.seed + b, None).fit(rows), float(sizes[b])
 
     active = [b for b in range(spec.bags) if sizes[b] > 0]
-    with ThreadPoolExecutor(max_workers=min(4, len(active))) as pool:
+    workers = max(1, min(len(active), spark.sparkContext.defaultParallelism))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
         parts = list(pool.map(fit_bag, active))
     return ProbabilityModel(parts=parts)
 
