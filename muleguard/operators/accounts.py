@@ -101,3 +101,30 @@ def align_predictions(predict: DataFrame, scored: DataFrame, default: int | None
         label = F.coalesce(label, F.lit(int(default)))
     return (predict.join(one_label, "acct", "left")
             .select("row_id", "acct", label.cast("int").alias("label")))
+
+
+def counterparty_alert_exposure(pairs: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per account with at least one alerted counterparty: how many distinct
+    alert accounts it sent to and received from, and the amounts involved.
+
+    Built from pair totals (one row per directed pair), so a hub account's
+    transfers arrive pre-aggregated; the join on the alerted end can still be
+    skewed when a hub is itself alerted, which adaptive execution's skew-join
+    splitting absorbs.
+    """
+    flagged = distinct_accounts(alerts)
+    sent = (pairs.join(flagged.withColumnRenamed("acct", "to_acct"), "to_acct", "left_semi")
+            .select(F.col("from_acct").alias("acct"), F.lit(True).alias("is_send"),
+                    "total_amt", "n_txn"))
+    received = (pairs.join(flagged.withColumnRenamed("acct", "from_acct"), "from_acct", "left_semi")
+                .select(F.col("to_acct").alias("acct"), F.lit(False).alias("is_send"),
+                        "total_amt", "n_txn"))
+    legs = sent.unionByName(received)
+    send, recv = F.col("is_send"), ~F.col("is_send")
+    return legs.groupBy("acct").agg(
+        F.count_if(send).cast("long").alias("alert_receivers"),
+        F.coalesce(F.sum(F.when(send, F.col("total_amt"))), F.lit(0.0)).alias("amt_sent_to_alerts"),
+        F.coalesce(F.sum(F.when(send, F.col("n_txn"))), F.lit(0)).cast("long").alias("txn_to_alerts"),
+        F.count_if(recv).cast("long").alias("alert_senders"),
+        F.coalesce(F.sum(F.when(recv, F.col("total_amt"))), F.lit(0.0)).alias("amt_received_from_alerts"),
+        F.coalesce(F.sum(F.when(recv, F.col("n_txn"))), F.lit(0)).cast("long").alias("txn_from_alerts"))

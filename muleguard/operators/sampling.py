@@ -23,6 +23,10 @@ from muleguard.sources.sinks import materialize
 
 SEED = 42
 HASH_BUCKETS = 4096
+# Rows per hash bucket to aim for when a group is very large: only the
+# bucket that straddles a cut is ranked, so this bounds that window's size.
+BUCKET_ROWS = 50_000
+MAX_BUCKETS = 1 << 20
 _UNIT = float(1 << 53)
 
 
@@ -70,6 +74,11 @@ def select_smallest(df: DataFrame, group: str, quotas: dict, u: str = "_u",
     return whole.select(*cols).unionByName(cut.select(*cols))
 
 
+def buckets_for(largest_group: int) -> int:
+    """Hash buckets for exact draws from groups of up to ``largest_group`` rows."""
+    return int(min(MAX_BUCKETS, max(HASH_BUCKETS, largest_group // BUCKET_ROWS)))
+
+
 def split_quotas(counts: dict[int, int], fraction: float) -> dict[int, int]:
     """Validation rows per class: ``ceil(fraction * n)`` shared in proportion
     (largest remainders first), then every class of two or more rows held to
@@ -111,7 +120,8 @@ def stratified_split(df: DataFrame, fraction: float = 0.2, seed: int = SEED,
     counts = class_counts(df, label)
     quotas = split_quotas(counts, fraction)
     drawn = df.withColumn("_u", uniform(seed, "split", key))
-    marked = select_smallest(drawn, label, quotas, "_u", key)
+    marked = select_smallest(drawn, label, quotas, "_u", key,
+                             buckets_for(max(counts.values(), default=0)))
     return marked.withColumnRenamed("_selected", "is_validation").drop("_u")
 
 
@@ -231,7 +241,8 @@ def approximate_neighbours(minority: DataFrame, k: int, features: str = "feature
     exploded = minority.select(
         "pos", features, F.posexplode(F.array(*proj)).alias("_l", "_proj"))
     exploded = exploded.withColumn("_h", uniform(seed, "tie", F.col("pos").cast("string")))
-    n_parts = partitions or max(1, spark.sparkContext.defaultParallelism)
+    rows = minority.count() * projections
+    n_parts = partitions or max(spark.sparkContext.defaultParallelism, math.ceil(rows / 200_000))
     ordered = exploded.repartitionByRange(n_parts, "_l", "_proj", "_h").sortWithinPartitions(
         "_l", "_proj", "_h")
 
@@ -345,6 +356,6 @@ def balanced_bags(df: DataFrame, bags: int, seed: int = SEED, label: str = "labe
     have = {int(r[0]): int(r[1]) for r in pool.groupBy("bag").count().collect()}
     if any(have.get(b, 0) < p for b in range(bags)):
         pool = materialize(spark, large, work_path(spark, "bag-pool-full"))
-    picked = select_smallest(pool, "bag", {b: p for b in range(bags)}, "_u", key)
+    picked = select_smallest(pool, "bag", {b: p for b in range(bags)}, "_u", key, buckets_for(p))
     chosen = picked.where("_selected").drop("_selected", "_u")
     return small.unionByName(chosen.select(*small.columns))

@@ -486,3 +486,9 @@ def basic_alert_prediction_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from muleguard.plans.pipelines import basic_alert_prediction
     ledger, alerts, predict = load_tables(spark, base_dir)
     return basic_alert_prediction(spark, ledger, alerts, predict, work_path(spark, "result"))
+
+
+def counterparty_alert_exposure_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account, distinct alert accounts it dealt with and the amounts."""
+    ledger, alerts, _ = load_tables(spark, base_dir)
+    return acc.counterparty_alert_exposure(agg.pair_totals(clean_transactions(ledger)), alerts)

@@ -388,3 +388,18 @@ SELECT acct, CAST(sum(s) AS BIGINT) AS send_count, sum(sa) AS total_send_amt,
 FROM legs GROUP BY acct"""
 
 INCREMENTAL_FEATURE_UPSERT_SQL = FEATURES_ALIGNED_SQL
+
+COUNTERPARTY_ALERT_EXPOSURE_SQL = _ledger_ctes() + """, alerted AS (
+  SELECT DISTINCT acct FROM alerts WHERE acct IS NOT NULL),
+legs AS (
+  SELECT from_acct AS acct, 1 AS s, total_amt, n_txn FROM pairs WHERE to_acct IN (SELECT acct FROM alerted)
+  UNION ALL
+  SELECT to_acct, 0, total_amt, n_txn FROM pairs WHERE from_acct IN (SELECT acct FROM alerted))
+SELECT acct,
+  count(*) FILTER (WHERE s = 1) AS alert_receivers,
+  COALESCE(sum(total_amt) FILTER (WHERE s = 1), 0.0) AS amt_sent_to_alerts,
+  CAST(COALESCE(sum(n_txn) FILTER (WHERE s = 1), 0) AS BIGINT) AS txn_to_alerts,
+  count(*) FILTER (WHERE s = 0) AS alert_senders,
+  COALESCE(sum(total_amt) FILTER (WHERE s = 0), 0.0) AS amt_received_from_alerts,
+  CAST(COALESCE(sum(n_txn) FILTER (WHERE s = 0), 0) AS BIGINT) AS txn_from_alerts
+FROM legs GROUP BY acct"""
