@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from muleguard.operators.cleaning import clean_transactions
 from muleguard.operators.features import features_aligned
 from muleguard.streaming import activity, upsert
 
@@ -50,23 +51,26 @@ def test_stream_restart_equals_batch(spark, inputs):
 
 def test_upsert_after_each_day_equals_batch(spark, inputs):
     txn, al, pr = inputs
+    clean = clean_transactions(txn)
     state = fresh()
-    upsert.run_upsert(spark, txn, state, stop_after=2)
+    upsert.run_upsert(spark, clean, state, stop_after=2)
     assert upsert.last_committed(spark, f"{state}/log") == 2
-    upsert.run_upsert(spark, txn, state, stop_after=1)
-    upsert.run_upsert(spark, txn, state)
+    upsert.run_upsert(spark, clean, state, stop_after=1)
+    upsert.run_upsert(spark, clean, state)
     assert upsert.last_committed(spark, f"{state}/log") == 9
     for day in (2, 4, 9):
-        got = upsert.features_at(spark, txn, al, pr, state, day).toPandas()
+        got = upsert.features_at(spark, clean, al, pr, state, day).toPandas()
         want = features_aligned(txn.where(F.col("load_day") <= day), al, pr).toPandas()
         assert_same_rows(got, want)
 
 
 def test_upsert_does_not_merge_a_day_twice(spark, inputs):
     txn, al, pr = inputs
+    clean = clean_transactions(txn)
     state = fresh()
-    upsert.run_upsert(spark, txn, state)
-    before = upsert.features_at(spark, txn, al, pr, state).toPandas()
-    upsert.run_upsert(spark, txn, state)
+    upsert.run_upsert(spark, clean, state)
+    before = upsert.features_at(spark, clean, al, pr, state).toPandas()
+    assert upsert.merge_delivery(spark, clean.where(F.col("load_day") == 9), 9, state) == 9
+    upsert.run_upsert(spark, clean, state)
     assert upsert.last_committed(spark, f"{state}/log") == 9
-    assert_same_rows(upsert.features_at(spark, txn, al, pr, state).toPandas(), before)
+    assert_same_rows(upsert.features_at(spark, clean, al, pr, state).toPandas(), before)
