@@ -403,3 +403,23 @@ SELECT acct,
   COALESCE(sum(total_amt) FILTER (WHERE s = 0), 0.0) AS amt_received_from_alerts,
   CAST(COALESCE(sum(n_txn) FILTER (WHERE s = 0), 0) AS BIGINT) AS txn_from_alerts
 FROM legs GROUP BY acct"""
+
+ASSEMBLE_FEATURES_SQL = _FEATURE_TABLE_CTES + (
+    "SELECT acct, acct_type, [" + ", ".join(f"CAST({c} AS DOUBLE)" for c in FEATURE_COLUMNS)
+    + "] AS features FROM features")
+
+
+def _standardize_sql() -> str:
+    stats = ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in FEATURE_COLUMNS)
+    scaled = ", ".join(
+        f"CASE WHEN s_{c} IS NULL OR s_{c} = 0 THEN {c} - m_{c} ELSE ({c} - m_{c}) / s_{c} END"
+        for c in FEATURE_COLUMNS)
+    return _FEATURE_TABLE_CTES + f""", stats AS (SELECT {stats} FROM labelled),
+rows AS (
+  SELECT acct, 'train' AS role, * EXCLUDE (acct, acct_type, label) FROM labelled
+  UNION ALL
+  SELECT acct, 'score', * EXCLUDE (acct, acct_type) FROM scoring)
+SELECT acct, role, [{scaled}] AS features FROM rows CROSS JOIN stats"""
+
+
+STANDARDIZE_SQL = _standardize_sql()
