@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Field values read as missing when they match exactly (case-sensitive, no
-# trimming). These are the default missing-value markers of the CSV reader
-# the original scripts used.
+# trimming): the default missing-value markers of the pandas CSV reader, so
+# files prepared for pandas read the same way here.
 MISSING_TOKENS = (
     "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan",
     "None", "<NA>", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN",

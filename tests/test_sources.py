@@ -6,7 +6,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from muleguard.sources import sinks
 from muleguard.sources.tables import load_ledger, load_predict_list, number_in_stored_order
