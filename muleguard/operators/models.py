@@ -94,13 +94,15 @@ class ProbabilityModel:
         return [float(x / s) if s > 0 else 0.0 for x in acc]
 
 
-def _estimator(spec: ForestSpec, trees: int, seed: int, weight_col: str | None):
-    # Node ids are cached per row (and checkpointed to the session's
-    # checkpoint folder) instead of shipping every tree to the executors on
-    # each pass; this halves the fit time of the 300-tree forest.
+def _estimator(spec: ForestSpec, trees: int, seed: int, weight_col: str | None,
+               cache_nodes: bool = True):
+    # For fits over many rows, node ids are cached per row (and checkpointed
+    # to the session's checkpoint folder) instead of shipping every tree to
+    # the executors on each pass; this halves the 300-tree forest's fit time.
+    # The small class-balanced bags skip it: there the caching costs more.
     common = dict(featuresCol=VECTOR, labelCol="label", maxDepth=spec.max_depth,
                   maxBins=MAX_BINS, minInstancesPerNode=spec.min_leaf, impurity="gini", seed=seed,
-                  maxMemoryInMB=MAX_MEMORY_MB, cacheNodeIds=True, checkpointInterval=10)
+                  maxMemoryInMB=MAX_MEMORY_MB, cacheNodeIds=cache_nodes, checkpointInterval=10)
     if weight_col:
         common["weightCol"] = weight_col
     if spec.single_tree:
@@ -136,7 +138,7 @@ def fit(train: DataFrame, spec: ForestSpec) -> ProbabilityModel:
 
     def fit_bag(b: int):
         rows = bags.where(F.col("bag") == b).select(F.col("label").cast("double").alias("label"), VECTOR)
-        return _estimator(spec, sizes[b], spec.seed + b, None).fit(rows), float(sizes[b])
+        return _estimator(spec, sizes[b], spec.seed + b, None, cache_nodes=False).fit(rows), float(sizes[b])
 
     active = [b for b in range(spec.bags) if sizes[b] > 0]
     workers = max(1, min(len(active), spark.sparkContext.defaultParallelism))
