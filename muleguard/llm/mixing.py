@@ -55,7 +55,7 @@ def train_domains(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELS) -
     rows = training_rows(docs, labels.withColumn("domain", domain), "domain", most)
     if not len(rows):
         return DomainClassifier(None)
-    model = SubwordClassifier(classes=len(DOMAINS), lengths=(4,), pairs=True, epochs=6, rate=2.0)
+    model = SubwordClassifier(classes=len(DOMAINS), lengths=(4,), pairs=True, steps=24_000, rate=2.0)
     return DomainClassifier(model.fit(rows.text.tolist(), rows.label.tolist()))
 
 

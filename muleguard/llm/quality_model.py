@@ -15,7 +15,7 @@ MOST_LABELS = 2_000
 def train_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELS) -> SubwordClassifier:
     """Fits (doc_id, text) to (doc_id, quality); null texts count as empty, rows without label are left out."""
     rows = training_rows(docs, labels, "quality", most)
-    return SubwordClassifier(pairs=True, epochs=4).fit(rows.text.tolist(), rows.label.tolist())
+    return SubwordClassifier(pairs=True, steps=8_000).fit(rows.text.tolist(), rows.label.tolist())
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:

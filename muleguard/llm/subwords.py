@@ -68,7 +68,8 @@ def features(codes: np.ndarray, lengths: tuple[int, ...], pairs: bool) -> Iterat
 @dataclass
 class SubwordClassifier:
     """``passage``: words per averaged passage, where a text is as likely in class 1 as its
-    likeliest passage; without it the whole text is one average. ``fold``: ignore case."""
+    likeliest passage; without it the whole text is one average. ``fold``: ignore case.
+    ``steps``: texts to learn from, counting each as often as it is visited."""
 
     classes: int = 2
     passage: int | None = None
@@ -76,7 +77,7 @@ class SubwordClassifier:
     lengths: tuple[int, ...] = LENGTHS
     pairs: bool = False
     size: int = 8
-    epochs: int = 12
+    steps: int = 20_000
     rate: float = 1.0
     seed: int = 5
     table: np.ndarray | None = None
@@ -129,11 +130,11 @@ class SubwordClassifier:
         del bags
         vectors = random.uniform(-1, 1, (1 << BITS, self.size)).astype(np.float32) / self.size
         layer, bias = np.zeros((self.classes, self.size), np.float32), np.zeros(self.classes, np.float32)
-        steps, done = self.epochs * len(texts), 0
-        for epoch in range(self.epochs):
+        epochs, done = max(4, -(-self.steps // len(texts))), 0
+        for epoch in range(epochs):
             lead = (vectors @ (layer[1] - layer[0])).astype(np.float32)
             for i in random.permutation(len(texts)):
-                rate, done = self.rate * (1 - done / steps), done + 1
+                rate, done = self.rate * (1 - done / (epochs * len(texts))), done + 1
                 j = own[i]
                 if own[i + 1] > own[i] + 1:
                     a, b = edges[own[i]], edges[own[i + 1]]
