@@ -2,7 +2,7 @@
 
 Two texts link when their shingle sets have a Jaccard similarity of at least
 0.8. Each set is summed up as a point: how many of its shingles fall into each
-of 64 hash groups. The sum of the smaller coordinates of two points bounds the
+of 256 hash groups. The sum of the smaller coordinates of two points bounds the
 overlap of their sets, and the same holds for the bounding box of many points,
 so a tree of boxes over the points leaves few pairs to verify on their texts.
 
@@ -27,7 +27,9 @@ from muleguard.llm.tables import read_table, stored
 from muleguard.llm.words import batches, shingle_set, words_of
 
 KEYS = 14
-GROUPS = 64
+GROUPS = 256
+#: Boxes and first comparisons take so many neighbouring groups as one.
+COARSE = 8
 LEAF = 64
 #: Members of one key that one task compares; a larger key is compared block by block.
 BLOCK = 16_384
@@ -51,7 +53,7 @@ def signature(shingles: np.ndarray) -> tuple[int, bytes, np.ndarray, bytes]:
         return 0, b"", np.empty(0, np.int64), b""
     identity = np.array([len(shingles), shingles.sum(), np.bitwise_xor.reduce(shingles * _SEED[0, 0])], np.uint64)
     keys = np.array([((shingles ^ x) * m).min() for x, m in _SEED.T], np.uint64) + np.arange(KEYS, dtype=np.uint64)
-    counts = np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=GROUPS)
+    counts = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=GROUPS)
     return len(shingles), identity.tobytes(), keys.view(np.int64), np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
@@ -65,7 +67,8 @@ class CountTree:
     """A packed tree of bounding boxes over count points that are sorted by set size."""
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray):
-        self.points, self.sizes = points.astype(np.int16), sizes
+        self.fine, self.sizes = points.astype(np.int16), sizes
+        self.points = self.fine.reshape(len(points), -1, COARSE).sum(2, dtype=np.int32)
         self.leaves = np.arange(0, len(points), LEAF)
         self.low = np.minimum.reduceat(self.points, self.leaves)
         self.high = np.maximum.reduceat(self.points, self.leaves)
@@ -79,10 +82,12 @@ class CountTree:
         near = np.flatnonzero(9 * apart <= 2 * size) + boxes.start
         places = (self.leaves[near][:, None] + np.arange(LEAF)).ravel()
         places = places[(places >= first) & (places < i)]
-        total = self.sizes[places] + size
-        shared = (total - np.abs(self.points[places] - point).sum(1)) // 2
-        passed = 9 * shared >= 4 * total
-        return places[passed], shared[passed] / (total - shared)[passed]
+        for points in (self.points, self.fine):
+            total = self.sizes[places] + size
+            shared = (total - np.abs(points[places] - points[i]).sum(1)) // 2
+            passed = 9 * shared >= 4 * total
+            places = places[passed]
+        return places, shared[passed] / (total - shared)[passed]
 
 
 @dataclass
