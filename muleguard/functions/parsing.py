@@ -19,11 +19,12 @@ MISSING_TOKENS = (
 )
 
 # A decimal number: optional sign, digits with an optional fraction (or a
-# bare fraction), optional exponent. No spaces, thousands separators or colons.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# bare fraction), optional exponent. No spaces, thousands separators or colons,
+# and no line break at the end, which `$` would allow.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A bank code written with its leading zero lost.
-SINGLE_DIGIT_PATTERN = r"^[0-9]$"
+SINGLE_DIGIT_PATTERN = r"^[0-9]\z"
 
 
 def _col(c: str | Column) -> Column:

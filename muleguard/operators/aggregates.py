@@ -83,16 +83,15 @@ def with_amount_bands(legs: DataFrame, mean: DataFrame, large_factor: float = LA
     """Add ``is_large`` (amount > 2 x ledger mean) and ``is_small`` (amount
     below a tenth of it, floored at ``small_floor``) to legs.
 
-    ``mean`` is the one-row table of :func:`ledger_mean`, joined as a
-    broadcast single row: a scalar, whatever the ledger's size.
+    ``mean`` is the one-row table of :func:`ledger_mean`, used as a scalar
+    subquery, so a result that needs neither flag does not read the ledger for it.
     """
     amt = F.col("amt")
-    large_cut = F.col("_mean") * F.lit(large_factor)
-    small_cut = F.col("_mean") * F.lit(small_factor)
+    large_cut = mean.scalar() * F.lit(large_factor)
+    small_cut = mean.scalar() * F.lit(small_factor)
     if small_floor is not None:
         small_cut = F.greatest(small_cut, F.lit(small_floor))
-    banded = legs.crossJoin(F.broadcast(mean))
-    return banded.select(
+    return legs.select(
         *[F.col(c) for c in legs.columns],
         F.coalesce((amt > large_cut).cast("int"), F.lit(0)).alias("is_large"),
         F.coalesce((amt < small_cut).cast("int"), F.lit(0)).alias("is_small"))

@@ -28,6 +28,9 @@ MAX_BINS = 64
 # fewer passes for deep or many trees.
 MAX_MEMORY_MB = 1024
 
+# Training rows in one partition of a fit.
+ROWS_PER_PARTITION = 100_000
+
 
 def features_per_split(n_features: int) -> str:
     """Square root of the feature count, rounded down (6 of 44, 2 of 8)."""
@@ -95,7 +98,7 @@ class ProbabilityModel:
 
 
 def _estimator(spec: ForestSpec, trees: int, seed: int, weight_col: str | None,
-               cache_nodes: bool = True):
+               cache_nodes: bool = True, leaf_share: float = 0.0):
     # For fits over many rows, node ids are cached per row (and checkpointed
     # to the session's checkpoint folder) instead of shipping every tree to
     # the executors on each pass; this halves the 300-tree forest's fit time.
@@ -104,13 +107,23 @@ def _estimator(spec: ForestSpec, trees: int, seed: int, weight_col: str | None,
                   maxBins=MAX_BINS, minInstancesPerNode=spec.min_leaf, impurity="gini", seed=seed,
                   maxMemoryInMB=MAX_MEMORY_MB, cacheNodeIds=cache_nodes, checkpointInterval=10)
     if weight_col:
-        common["weightCol"] = weight_col
+        # Balanced weights add up to the number of rows, and a leaf needs its least
+        # size in weight; MLlib takes that as a share below one half.
+        common |= dict(weightCol=weight_col, minInstancesPerNode=1,
+                       minWeightFractionPerNode=min(leaf_share, 0.499) if spec.min_leaf > 1 else 0.0)
     if spec.single_tree:
         return DecisionTreeClassifier(**common)
     return RandomForestClassifier(numTrees=trees, featureSubsetStrategy=spec.subset,
                                   bootstrap=True, subsamplingRate=1.0, **common)
 
 
+def in_fixed_order(rows: DataFrame, count: int) -> DataFrame:
+    """The rows by hash of ``acct``, sorted, in a number of partitions that depends
+    on their count alone. Bootstrap draws follow partitions and row order, so the
+    same rows and seed grow the same trees under any session settings."""
+    return rows.repartition(max(8, -(-count // ROWS_PER_PARTITION)), "acct").sortWithinPartitions("acct", "label")
+
+
 def fit(train: DataFrame, spec: ForestSpec) -> ProbabilityModel:
     """Fit ``spec`` on rows with ``label`` and the model vector.
 
@@ -123,21 +136,23 @@ def fit(train: DataFrame, spec: ForestSpec) -> ProbabilityModel:
     if len(counts) < 2:
         only = next(iter(counts), 0)
         return ProbabilityModel(constant=1.0 if only == 1 else 0.0)
-    data = train.select("label", VECTOR).withColumn("label", F.col("label").cast("double"))
+    total = sum(counts.values())
+    data = train.select("acct", "label", VECTOR).withColumn("label", F.col("label").cast("double"))
     weight_col = None
     if spec.weighted:
         data = class_weights(data.withColumn("label", F.col("label").cast("int"))).withColumn(
             "label", F.col("label").cast("double"))
         weight_col = "weight"
     if spec.bags <= 1:
-        model = _estimator(spec, spec.trees, spec.seed, weight_col).fit(data)
+        model = _estimator(spec, spec.trees, spec.seed, weight_col, leaf_share=spec.min_leaf / total).fit(in_fixed_order(data, total))
         return ProbabilityModel(parts=[(model, 1.0)])
     keyed = train.select("acct", F.col("label").cast("int").alias("label"), VECTOR)
     bags = materialize(spark, balanced_bags(keyed, spec.bags, spec.seed), work_path(spark, "bags"))
     sizes = [spec.trees // spec.bags + (1 if b < spec.trees % spec.bags else 0) for b in range(spec.bags)]
 
     def fit_bag(b: int):
-        rows = bags.where(F.col("bag") == b).select(F.col("label").cast("double").alias("label"), VECTOR)
+        rows = bags.where(F.col("bag") == b).select("acct", F.col("label").cast("double").alias("label"), VECTOR)
+        rows = in_fixed_order(rows, 2 * min(counts.values()))
         return _estimator(spec, sizes[b], spec.seed + b, None, cache_nodes=False).fit(rows), float(sizes[b])
 
     active = [b for b in range(spec.bags) if sizes[b] > 0]
@@ -159,7 +174,7 @@ def decision_tree_spec(seed: int = SEED) -> ForestSpec:
 
 
 def weighted_forest_spec(n_features: int, seed: int = SEED) -> ForestSpec:
-    """300 trees of depth 10, at least 10 rows per leaf, balanced class weights."""
+    """300 trees of depth 10, at least 10 weighted rows per leaf, balanced class weights."""
     return ForestSpec(trees=300, max_depth=10, min_leaf=10, subset=features_per_split(n_features),
                       weighted=True, seed=seed)
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from muleguard.sources.tables import number_in_stored_order
 
+# CSV settings under which every text value is read back as it was written.
+EXACT_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write ``df`` to ``path``, replacing any earlier run of the same job."""
@@ -24,24 +27,25 @@ def write_predictions(predictions: DataFrame, path: str, order_column: str = "ro
     """Write the result file: header ``acct,label``, no index column, integer
     labels, one line per listed row in prediction-list order.
 
-    The rows are range-sorted in parallel; only the final single-file write
-    runs in one task, because the output is one ordered file.
+    One task sorts and writes the rows, because the output is one ordered file.
+    Account ids keep their spaces, quotes and line breaks.
     """
     out = (predictions
            .select(order_column, F.col("acct").cast("string").alias("acct"),
                    F.col("label").cast("int").alias("label"))
-           .orderBy(order_column)
-           .coalesce(1)
+           .repartition(1)
+           .sortWithinPartitions(order_column)
            .select("acct", "label"))
     (out.write.mode("overwrite")
         .option("header", "true")
         .option("emptyValue", "")
+        .options(**EXACT_TEXT)
         .csv(path))
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Read a result file back: ``(position, acct, label)`` with the 0-based
     line number after the header."""
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    raw = spark.read.option("header", "true").option("multiLine", "true").options(**EXACT_TEXT).csv(path)
     numbered = number_in_stored_order(raw.select("acct", "label"), "position")
     return numbered.select("position", "acct", F.col("label").cast("int").alias("label"))

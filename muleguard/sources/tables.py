@@ -9,6 +9,7 @@ here (see :mod:`muleguard.operators.cleaning`).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,3 +104,16 @@ def load_tables(spark: SparkSession, base_dir: str, fmt: str = "parquet"):
         load_alerts(spark, table_path(base_dir, TABLE_ALERTS, fmt), fmt),
         load_predict_list(spark, table_path(base_dir, TABLE_PREDICT, fmt), fmt),
     )
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None when nothing has been written there yet.
+
+    Any other failure is raised: taking it for an empty table would lose rows.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from muleguard.functions.parsing import null_if_missing, parse_number_or
-from muleguard.sources.tables import LEDGER_DELIVERY_COLUMN, LEDGER_TEXT_COLUMNS
+from muleguard.sources.tables import LEDGER_DELIVERY_COLUMN, LEDGER_TEXT_COLUMNS, read_if_written
 
 RAW_LEDGER_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in LEDGER_TEXT_COLUMNS]
@@ -47,9 +47,8 @@ def account_activity(ledger: DataFrame) -> DataFrame:
 
 def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
     """Rows of the newest committed version of a versioned table, if any."""
-    try:
-        versions = spark.read.parquet(table)
-    except Exception:
+    versions = read_if_written(spark, table)
+    if versions is None:
         return None
     newest = versions.agg(F.max(VERSION)).first()[0]
     if newest is None:
@@ -58,9 +57,8 @@ def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def _version_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    try:
-        versions = spark.read.parquet(table)
-    except Exception:
+    versions = read_if_written(spark, table)
+    if versions is None:
         return None
     older = versions.where(F.col(VERSION) < batch_id)
     newest = older.agg(F.max(VERSION)).first()[0]

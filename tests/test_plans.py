@@ -61,7 +61,7 @@ def test_every_window_is_partitioned(spark, feature_plan):
 
 def test_scan_reads_only_needed_columns(spark):
     plan = plan_of(jobs.channel_diversity_job(spark, data_dir("sf0.001")))
-    assert "txn_amt" not in plan.split("ReadSchema")[1].split("\n")[0] or "channel_type" in plan
+    assert "txn_amt" not in plan.split("ReadSchema")[1].split("\n")[0]
     amounts = plan_of(jobs.pair_totals_job(spark, data_dir("sf0.001")))
     schemas = [s.split("\n")[0] for s in amounts.split("ReadSchema: ")[1:]]
     assert schemas and all("channel_type" not in s and "currency_type" not in s for s in schemas)
