@@ -5,7 +5,10 @@ probability for each domain, so a document may belong to several. Rates are
 fitted by least squares: the expected tokens of each domain, summed over all
 documents times their rate, shall match the targets, and no rate is negative.
 Each step of the projected gradient is one sum over the documents. A rate
-follows from the few numbers of the steps so far, so nothing else is kept.
+follows from the few numbers of the steps so far, so nothing else is kept. The
+first steps are taken on the totals of documents with nearly the same
+probabilities, of which there are at most a few thousand; the last ones, on
+every document, then have little left to do.
 """
 
 from __future__ import annotations
@@ -25,11 +28,14 @@ DOMAINS = ("ordinary", "low_quality", "toxic")
 TARGETS = {"ordinary": 0.99, "low_quality": 0.0, "toxic": 0.01}
 #: Labelled texts that the classifier is fitted on.
 MOST_LABELS = 4_000
+#: Most steps on the merged documents, and again on all of them.
 STEPS = 60
 #: The fit ends when a step moves no document's rate by more than this.
 CLOSE = 1e-3
 #: Domains with less than this share of the tokens of the largest are left as they are.
 TRACE = 1e-3
+#: The first steps merge documents whose probabilities agree to one in so many: at most 5,151 groups.
+CELLS = 100
 
 
 @dataclass
@@ -76,17 +82,27 @@ def fit_rates(known: DataFrame, targets: dict[str, float] = TARGETS, m: str = "d
     """
     n, tokens, shares = len(DOMAINS), F.col(f"{m}.tokens"), F.col(f"{m}.shares")
     total = lambda weight: [F.coalesce(F.sum(weight * tokens * shares[k]), F.lit(0.0)) for k in range(n)]
+    cells = known.where(tokens > 0).groupBy(*[F.round(shares[k] * CELLS).alias(f"cell{k}") for k in range(n - 1)]).agg(
+        F.sum(tokens).alias("tokens"), *[x.alias(f"total{k}") for k, x in enumerate(total(F.lit(1.0)))],
+        *[x.alias(f"total{k}{j}") for k in range(n) for j, x in enumerate(total(shares[k]))]).toPandas().to_numpy(float)[:, n - 1:]
+    weights, sums = cells[:, 1:n + 1], cells.sum(0)[1:]
+    typical = weights / cells[:, :1]
     # Scaled by this matrix, a step of length one never overshoots.
-    sums = known.agg(*total(F.lit(1.0)), *[x for k in range(n) for x in total(shares[k])]).first()
-    scale = np.linalg.pinv(np.array(sums[n:]).reshape(n, n), rcond=TRACE, hermitian=True)
+    scale = np.linalg.pinv(sums[n:].reshape(n, n), rcond=TRACE, hermitian=True)
     goal = np.array([targets[d] for d in DOMAINS]) * sums[0] / targets[DOMAINS[0]]
-    now, steps = np.array(sums[:n]), []
+    steps, rates = [], np.ones(len(cells))
     while len(steps) < STEPS:
-        step = scale @ (now - goal)
+        step = scale @ (rates @ weights - goal)
         if np.abs(step).max() <= CLOSE:
             break
         steps.append(step)
+        rates = np.maximum(rates - typical @ step, 0.0)
+    for _ in range(STEPS):
         now = np.array(known.agg(*total(_rate(f"{m}.shares", steps))).first())
+        step = scale @ (now - goal)
+        if np.abs(step).max() <= CLOSE:
+            break
+        steps.append(step)
     return _rate(f"{m}.shares", steps)
 
 

@@ -131,6 +131,7 @@ class SubwordClassifier:
         vectors = random.uniform(-1, 1, (1 << BITS, self.size)).astype(np.float32) / self.size
         layer, bias = np.zeros((self.classes, self.size), np.float32), np.zeros(self.classes, np.float32)
         epochs, done = max(4, -(-self.steps // len(texts))), 0
+        counted = {}  # the distinct vectors of each passage visited, with their shares
         for epoch in range(epochs):
             lead = (vectors @ (layer[1] - layer[0])).astype(np.float32)
             for i in random.permutation(len(texts)):
@@ -141,15 +142,18 @@ class SubwordClassifier:
                     cuts = edges[own[i]:own[i + 1] + 1] - a
                     likely = np.add.reduceat(lead[numbers[a:b]], cuts[:-1]) / np.diff(cuts)
                     j += int(np.argmax(likely)) if epoch else int(random.integers(len(likely)))
-                number, n = np.unique(numbers[edges[j]:edges[j + 1]], return_counts=True)
-                share = n.astype(np.float32) / max(n.sum(), 1)
+                if j not in counted:
+                    number, n = np.unique(numbers[edges[j]:edges[j + 1]], return_counts=True)
+                    share = n.astype(np.float32) / max(n.sum(), 1)
+                    counted[j] = number, share, max(np.sqrt((share ** 2).sum()), 1e-6)
+                number, share, length = counted[j]
                 mean = share @ vectors[number]
                 logits = layer @ mean + bias
                 error = np.exp(logits - logits.max())
                 error /= error.sum()
                 error[labels[i]] -= 1
                 # Shares are small, so steps are measured by the length of the vector of shares.
-                back = (error @ layer) / max(np.sqrt((share ** 2).sum()), 1e-6)
+                back = (error @ layer) / length
                 layer -= rate * np.outer(error, mean)
                 bias -= 0.1 * rate * error
                 vectors[number] -= rate * np.outer(share, back)
