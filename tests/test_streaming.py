@@ -70,7 +70,21 @@ def test_upsert_does_not_merge_a_day_twice(spark, inputs):
     state = fresh()
     upsert.run_upsert(spark, clean, state)
     before = upsert.features_at(spark, clean, al, pr, state).toPandas()
-    assert upsert.merge_delivery(spark, clean.where(F.col("load_day") == 9), 9, state) == 9
+    assert upsert.merge_deliveries(spark, clean, [9], state) == 9
     upsert.run_upsert(spark, clean, state)
     assert upsert.last_committed(spark, f"{state}/log") == 9
     assert_same_rows(upsert.features_at(spark, clean, al, pr, state).toPandas(), before)
+
+
+def test_upsert_resumes_after_a_stop_before_the_log(spark, inputs):
+    txn, al, pr = inputs
+    clean = clean_transactions(txn)
+    state = fresh()
+    upsert.run_upsert(spark, clean, state, stop_after=2)
+    # Records of two more deliveries are stored, but the run ends before it logs them.
+    unlogged = upsert.delivery_records(clean.where(F.col("load_day").isin(3, 4)))
+    unlogged.write.mode("append").partitionBy(upsert.DELIVERY).parquet(f"{state}/records")
+    for day, last in ((4, 2), (9, 9)):
+        got = upsert.features_at(spark, clean.where(F.col("load_day") <= last), al, pr, state, day).toPandas()
+        assert_same_rows(got, features_aligned(txn.where(F.col("load_day") <= last), al, pr).toPandas())
+        assert upsert.run_upsert(spark, clean, state) == 9
