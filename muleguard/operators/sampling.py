@@ -156,66 +156,68 @@ def standardize(train: DataFrame, other: DataFrame, columns: list[str],
 
 # ---------------------------------------------------------------- SMOTE
 
-EXACT_NEIGHBOUR_LIMIT = 50_000
 SMOTE_K = 5
+# Points in one block of the exact neighbour search; a task compares two blocks.
+NEIGHBOUR_BLOCK = 8_192
+# Synthetic rows that one input row of the final step yields.
+DRAWS_PER_ROW = 10_000
 
 
-def dense_index(df: DataFrame, column: str = "pos") -> DataFrame:
-    """Number rows 0..n-1 without a single-task sort: per-partition counts
-    (one row per partition) give each partition's offset. ``df`` should be
-    materialized so both passes see the same partitions."""
-    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mono", F.monotonically_increasing_id())
-    parts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
-    order = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("_pid", "_first", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_off"))
-    return (tagged.join(F.broadcast(parts), "_pid")
-            .withColumn(column, (F.col("_off") + F.col("_mono") - F.col("_first")).cast("long"))
-            .drop("_pid", "_mono", "_first", "_off"))
+def _nearest(queries: pd.DataFrame, points: pd.DataFrame, k: int, features: str) -> pd.DataFrame:
+    """The k nearest ``points`` to each query, itself excluded, as (pos, cand, dist).
 
+    Distances are computed for a block of queries at a time (at most about
+    four million entries), and only the k smallest are kept."""
+    found = []
+    x, y = np.vstack(queries[features]), np.vstack(points[features])
+    own, other = queries["pos"].to_numpy(), points["pos"].to_numpy()
+    sq, step = (y ** 2).sum(axis=1), max(1, 4_000_000 // len(y))
+    for a in range(0, len(x), step):
+        q, pos = x[a:a + step], own[a:a + step]
+        d = (q ** 2).sum(axis=1)[:, None] + sq[None, :] - 2.0 * q @ y.T
+        d[pos[:, None] == other[None, :]] = np.inf
+        near = np.argpartition(d, k - 1, axis=1)[:, :k] if k < len(y) else np.tile(np.arange(len(y)), (len(q), 1))
+        dist = np.sqrt(((q[:, None, :] - y[near]) ** 2).sum(axis=2))
+        found.append(pd.DataFrame({"pos": np.repeat(pos, near.shape[1]), "cand": other[near].ravel(),
+                                   "dist": dist.ravel()}))
+    found = pd.concat(found, ignore_index=True)
+    return found[found["pos"] != found["cand"]]
+
+
+def _k_nearest(pairs: DataFrame, k: int) -> DataFrame:
+    """``(pos, nbrs)`` from candidate pairs (pos, cand, dist)."""
+    w = Window.partitionBy("pos").orderBy("dist", "cand")
+    best = pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+    return best.groupBy("pos").agg(F.sort_array(F.collect_list(F.struct("_r", "cand"))).alias("_c")).select(
+        "pos", F.transform("_c", lambda s: s["cand"]).alias("nbrs"))
 
-def _knn_block(points: np.ndarray, queries: np.ndarray, query_pos: np.ndarray, k: int) -> np.ndarray:
-    """Indices of the k nearest ``points`` to each query, itself excluded.
 
-    Distances are computed for a block of queries at a time (at most about
-    four million entries), and only the k smallest are sorted."""
-    sq = (points ** 2).sum(axis=1)
-    block = max(1, min(1024, 4_000_000 // max(len(points), 1)))
-    out = np.empty((len(queries), k), dtype=np.int64)
-    for start in range(0, len(queries), block):
-        q = queries[start:start + block]
-        d = (q ** 2).sum(axis=1)[:, None] + sq[None, :] - 2.0 * q @ points.T
-        rows = np.arange(len(q))
-        d[rows, query_pos[start:start + block]] = np.inf
-        part = np.argpartition(d, k - 1, axis=1)[:, :k] if k < d.shape[1] else np.argsort(d, axis=1)[:, :k]
-        order = np.take_along_axis(d, part, axis=1).argsort(axis=1, kind="stable")
-        out[start:start + len(q)] = np.take_along_axis(part, order, axis=1)
-    return out
-
-
-def exact_neighbours(minority: DataFrame, k: int, features: str = "features") -> DataFrame:
-    """``(pos, nbrs)``: the k nearest other minority rows of every minority
-    row by Euclidean distance. ``minority`` carries a dense ``pos``.
-
-    The minority (bounded by :data:`EXACT_NEIGHBOUR_LIMIT` rows) is broadcast
-    once; each task finds neighbours for its own share of query rows with
-    NumPy, so no pair of rows is ever materialized as a row.
+def exact_neighbours(minority: DataFrame, k: int, features: str = "features",
+                     block_rows: int = NEIGHBOUR_BLOCK) -> DataFrame:
+    """``(pos, nbrs)``: the k nearest other rows of every row by Euclidean
+    distance. ``minority`` carries a unique number ``pos`` and is read twice.
+
+    Rows fall into blocks by a hash of ``pos``, and every two blocks meet in one
+    task, which keeps the k nearest rows per row. The work grows with the square
+    of the rows, a task's memory does not.
     """
-    spark = minority.sparkSession
-    local = minority.select("pos", features).toPandas().sort_values("pos")
-    points = np.vstack(local[features].to_numpy()).astype(np.float64)
-    shared = spark.sparkContext.broadcast(points)
+    blocks = max(1, math.ceil(minority.count() / block_rows))
+    own = F.pmod(F.xxhash64("pos"), F.lit(blocks)).cast("int")
+    met = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    spread = minority.select("pos", features, own.alias("_own"), met.alias("_met")).select(
+        "pos", features, "_own", F.least("_own", "_met").alias("_a"), F.greatest("_own", "_met").alias("_b"))
 
-    def find(batches):
-        pts = shared.value
-        for pdf in batches:
-            pos = pdf["pos"].to_numpy()
-            idx = _knn_block(pts, pts[pos], pos, k)
-            yield pd.DataFrame({"pos": pos, "nbrs": list(idx)})
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("pos", ignore_index=True)
+        if group["_a"].iloc[0] == group["_b"].iloc[0]:
+            return _nearest(group, group, k, features)
+        left = group["_own"] == group["_a"]
+        one, two = group[left], group[~left]
+        if not len(one) or not len(two):
+            return pd.DataFrame({"pos": [], "cand": [], "dist": []})
+        return pd.concat([_nearest(one, two, k, features), _nearest(two, one, k, features)])
 
-    queries = spark.range(len(local)).withColumnRenamed("id", "pos")
-    parts = max(1, min(spark.sparkContext.defaultParallelism * 2, len(local) // 256 + 1))
-    return queries.repartition(parts).mapInPandas(find, "pos long, nbrs array<long>")
+    return _k_nearest(spread.groupBy("_a", "_b").applyInPandas(compare, "pos long, cand long, dist double"), k)
 
 
 def approximate_neighbours(minority: DataFrame, k: int, features: str = "features",
@@ -230,7 +232,6 @@ def approximate_neighbours(minority: DataFrame, k: int, features: str = "feature
     candidates. Candidates from all directions are ranked by true distance
     and the k nearest kept. Work per row is bounded; no group is held whole.
     """
-    spark = minority.sparkSession
     dim = len(minority.select(features).first()[0])
     rng = np.random.default_rng(seed)
     dirs = rng.normal(size=(projections, dim))
@@ -242,7 +243,7 @@ def approximate_neighbours(minority: DataFrame, k: int, features: str = "feature
         "pos", features, F.posexplode(F.array(*proj)).alias("_l", "_proj"))
     exploded = exploded.withColumn("_h", uniform(seed, "tie", F.col("pos").cast("string")))
     rows = minority.count() * projections
-    n_parts = partitions or max(spark.sparkContext.defaultParallelism, math.ceil(rows / 200_000))
+    n_parts = partitions or math.ceil(rows / 200_000) + projections
     ordered = exploded.repartitionByRange(n_parts, "_l", "_proj", "_h").sortWithinPartitions(
         "_l", "_proj", "_h")
 
@@ -268,63 +269,78 @@ def approximate_neighbours(minority: DataFrame, k: int, features: str = "feature
             yield pd.DataFrame({"pos": pos[s], "cand": pos[t], "dist": dist})
 
     pairs = ordered.mapInPandas(candidates, "pos long, cand long, dist double").distinct()
-    w = Window.partitionBy("pos").orderBy("dist", "cand")
-    best = pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    return best.groupBy("pos").agg(F.sort_array(F.collect_list(F.struct("_r", "cand"))).alias("_c")).select(
-        "pos", F.transform("_c", lambda s: s["cand"]).alias("nbrs"))
+    return _k_nearest(pairs, k)
+
+
+def neighbourhoods(points: DataFrame, k: int, features: str = "features", method: str = "exact",
+                   seed: int = SEED) -> DataFrame:
+    """``(pos, nbrs)``: the vectors of the k rows nearest to each distinct vector.
+
+    ``points`` has one row per distinct vector (pos, features) and its number of
+    ``copies``; copies of a row are its nearest neighbours.
+    """
+    if method not in ("exact", "approximate"):
+        raise ValueError(f"unknown method: {method}")
+    near = (exact_neighbours(points, k, features) if method == "exact"
+            else approximate_neighbours(points, k, features, seed=seed))
+    others = points.select(F.col("pos").alias("_npos"), F.struct(
+        F.col(features).alias("x"), F.least("copies", F.lit(k)).cast("int").alias("n")).alias("_other"))
+    near = (near.select("pos", F.posexplode("nbrs").alias("_rank", "_npos")).join(others, "_npos")
+            .groupBy("pos").agg(F.sort_array(F.collect_list(F.struct("_rank", "_other"))).alias("_near")))
+    same = F.array_repeat(features, F.least(F.col("copies") - 1, F.lit(k)).cast("int"))
+    rest = F.flatten(F.transform("_near", lambda s: F.array_repeat(s["_other"]["x"], s["_other"]["n"])))
+    nbrs = F.slice(F.concat(same, F.coalesce(rest, F.array().cast("array<array<double>>"))), 1, k)
+    # Only the approximate search can leave a row without neighbours; it then pairs with itself.
+    return points.join(near, "pos", "left").select(
+        "pos", F.when(F.size(nbrs) > 0, nbrs).otherwise(F.array(features)).alias("nbrs"))
 
 
 def smote(df: DataFrame, k: int = SMOTE_K, seed: int = SEED, label: str = "label",
-          features: str = "features", method: str = "auto") -> DataFrame:
+          features: str = "features", method: str = "exact") -> DataFrame:
     """Add synthetic minority rows until both classes have the majority's size.
 
     Each synthetic row is ``x + u * (y - x)`` for a minority row ``x``, one of
     its ``min(k, p - 1)`` nearest minority neighbours ``y`` and one ``u`` in
-    [0, 1), all drawn from seeded hashes of the synthetic row's number.
-    ``method``: ``'exact'`` neighbours, ``'approximate'`` (sorted random
-    projections), or ``'auto'`` (exact up to :data:`EXACT_NEIGHBOUR_LIMIT`
-    minority rows). With fewer than two minority rows the input is returned.
-    Output: ``acct, label, features, synthetic``.
+    [0, 1). Every minority row yields the same number of synthetic rows, and
+    those with the smallest hash of ``acct`` one more; ``y`` and ``u`` come from
+    hashes of ``acct`` too, so the order of the input does not matter.
+    ``method``: ``'exact'`` neighbours at every size, or ``'approximate'`` ones
+    (sorted random projections). With fewer than two minority rows the input is
+    returned. Output: ``acct, label, features, synthetic``.
     """
     spark = df.sparkSession
-    base = df.select("acct", F.col(label).cast("int").alias("label"), features)
+    base = df.select("acct", F.col(label).cast("int").alias("label"), F.col(features).alias("features"))
     counts = class_counts(base, "label")
     out = base.withColumn("synthetic", F.lit(False))
     if len(counts) < 2:
         return out
     minority_label = min(counts, key=lambda c: (counts[c], c))
-    p = counts[minority_label]
-    q = max(counts.values())
-    k_eff = min(k, p - 1)
+    p, q = counts[minority_label], max(counts.values())
     if p < 2 or q == p:
         return out
-    minority = materialize(spark, base.where(F.col("label") == minority_label),
-                           work_path(spark, "smote-minority"))
-    minority = materialize(spark, dense_index(minority), work_path(spark, "smote-indexed"))
-    use_exact = method == "exact" or (method == "auto" and p <= EXACT_NEIGHBOUR_LIMIT)
-    if use_exact:
-        nbrs = exact_neighbours(minority, k_eff, features)
-    else:
-        nbrs = approximate_neighbours(minority, k_eff, features, seed=seed)
-    nbrs = materialize(spark, nbrs, work_path(spark, "smote-neighbours"))
-    ids = spark.range(q - p).select(
-        F.col("id"),
-        F.pmod(F.xxhash64(F.lit(seed), F.lit("base"), "id"), F.lit(p)).alias("pos"),
-        F.xxhash64(F.lit(seed), F.lit("nbr"), "id").alias("_nh"),
-        uniform(seed, "gap", F.col("id").cast("string")).alias("_gap"))
-    # A row without candidate neighbours (possible only with the approximate
-    # search) pairs with itself and is repeated.
-    pick = F.element_at("nbrs", (F.pmod("_nh", F.size("nbrs")) + 1).cast("int"))
-    chosen = ids.join(nbrs, "pos", "left").select(
-        "id", "pos", "_gap",
-        F.when(F.coalesce(F.size("nbrs"), F.lit(0)) > 0, pick).otherwise(F.col("pos")).alias("_npos"))
-    x = minority.select("pos", F.col(features).alias("_x"))
-    y = minority.select(F.col("pos").alias("_npos"), F.col(features).alias("_y"))
-    synth = (chosen.join(x, "pos").join(y, "_npos")
-             .select(F.lit(None).cast("string").alias("acct"),
-                     F.lit(minority_label).cast("int").alias("label"),
-                     F.zip_with("_x", "_y", lambda a, b: a + F.col("_gap") * (b - a)).alias(features),
-                     F.lit(True).alias("synthetic")))
+    # Adding zero makes the two zeros of floating point one value.
+    numbered = base.where(F.col("label") == minority_label).withColumns({
+        "pos": F.xxhash64(F.transform("features", lambda v: v + F.lit(0.0))), "_u": uniform(seed, "share", "acct")})
+    minority = materialize(spark, numbered, work_path(spark, "smote-minority"))
+    points = materialize(spark, minority.groupBy("pos").agg(
+        F.first("features").alias("features"), F.count(F.lit(1)).alias("copies")), work_path(spark, "smote-points"))
+    nbrs = materialize(spark, neighbourhoods(points, min(k, p - 1), method=method, seed=seed),
+                       work_path(spark, "smote-neighbours"))
+    share, more = divmod(q - p, p)
+    shares = select_smallest(minority, "label", {minority_label: more}, buckets=buckets_for(p)).withColumn(
+        "_n", F.lit(share).cast("long") + F.col("_selected").cast("long"))
+    # A few rows may yield very many: their draws are dealt out in runs.
+    runs = (shares.where("_n > 0").join(nbrs, "pos")
+            .withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(DRAWS_PER_ROW).cast("long"))))
+            .repartition("acct", "_from"))
+    last = F.least(F.col("_from") + DRAWS_PER_ROW, F.col("_n")) - 1
+    drawn = runs.withColumn("_draw", F.explode(F.sequence("_from", last)))
+    pick = F.pmod(F.xxhash64(F.lit(seed), F.lit("nbr"), "acct", "_draw"), F.size("nbrs")) + 1
+    synth = drawn.select(
+        "features", F.element_at("nbrs", pick.cast("int")).alias("_y"), uniform(seed, "gap", "acct", "_draw").alias("_gap")
+    ).select(F.lit(None).cast("string").alias("acct"), F.lit(minority_label).cast("int").alias("label"),
+             F.zip_with("features", "_y", lambda a, b: a + F.col("_gap") * (b - a)).alias("features"),
+             F.lit(True).alias("synthetic"))
     return out.unionByName(synth)
 
 

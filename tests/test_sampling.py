@@ -88,13 +88,14 @@ def test_smote_one_positive_leaves_input(spark):
     assert len(out) == 5 and not out.synthetic.any()
 
 
-def test_exact_neighbours_match_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [smp.NEIGHBOUR_BLOCK, 70])
+def test_exact_neighbours_match_brute_force(spark, block_rows):
     rng = np.random.default_rng(5)
     pts = rng.normal(size=(300, 6))
     pts[10] = pts[11]  # a duplicate point
     df = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(pts)],
                                "pos long, features array<double>")
-    got = {r.pos: list(r.nbrs) for r in smp.exact_neighbours(df, 4).collect()}
+    got = {r.pos: list(r.nbrs) for r in smp.exact_neighbours(df, 4, block_rows=block_rows).collect()}
     d = ((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1)
     np.fill_diagonal(d, np.inf)
     for i in range(len(pts)):
@@ -102,16 +103,36 @@ def test_exact_neighbours_match_brute_force(spark):
         assert np.allclose(np.sort(d[i, got[i]]), want)
 
 
-def test_synthetic_rows_lie_between_their_parents(spark):
+def between(row, x, y):
+    """Whether ``row`` lies on the segment from x to y."""
+    way = y - x
+    u = (row - x) @ way / max(way @ way, 1e-300)
+    return -1e-9 <= u <= 1 + 1e-9 and np.allclose(row, x + u * way)
+
+
+def test_synthetic_rows_lie_between_a_row_and_its_neighbour(spark):
     rng = np.random.default_rng(1)
-    pos = rng.normal(size=(12, 3))
+    pos = np.vstack([rng.normal(size=(12, 3)), np.zeros((4, 3))])  # with four equal rows
     neg = rng.normal(size=(60, 3)) + 3
-    for method in ("exact", "approximate"):
-        out = smp.smote(vectors(spark, pos, neg), k=3, method=method).toPandas()
-        synth = np.vstack(out[out.synthetic].features.to_numpy())
-        assert len(synth) == 48
-        lo, hi = pos.min(axis=0) - 1e-9, pos.max(axis=0) + 1e-9
-        assert ((synth >= lo) & (synth <= hi)).all()
+    d = ((pos[:, None, :] - pos[None, :, :]) ** 2).sum(-1)
+    np.fill_diagonal(d, np.inf)
+    near = [np.flatnonzero(row <= np.sort(row)[2]) for row in d]
+    out = smp.smote(vectors(spark, pos, neg), k=3).toPandas()
+    synth = np.vstack(out[out.synthetic].features.to_numpy())
+    assert len(synth) == 44
+    for row in synth:
+        assert any(between(row, pos[i], pos[j]) for i in range(len(pos)) for j in near[i])
+    rough = smp.smote(vectors(spark, pos, neg), k=3, method="approximate").toPandas()
+    for row in np.vstack(rough[rough.synthetic].features.to_numpy()):
+        assert any(between(row, x, y) for x in pos for y in pos)
+
+
+def test_smote_does_not_depend_on_row_order(spark):
+    rng = np.random.default_rng(2)
+    df = vectors(spark, rng.normal(size=(9, 3)), rng.normal(size=(50, 3)))
+    one, two = (sorted(tuple(r.features) for r in smp.smote(d).where("synthetic").collect())
+                for d in (df, df.orderBy(F.desc("acct")).repartition(5)))
+    assert len(one) == 41 and one == two
 
 
 def test_balanced_bags(spark):
