@@ -409,11 +409,12 @@ def tuned_classifier_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validation_f1_aligned_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hold-out F1 and threshold of the validation stage."""
-    from muleguard.plans.pipelines import tuned_classifier
-    training, scoring, cols = _model_inputs(spark, base_dir)
-    r = tuned_classifier(training, scoring, cols)
+    from muleguard.operators import models as mdl
+    from muleguard.plans.pipelines import validate
+    training, _, cols = _model_inputs(spark, base_dir)
+    r = validate(training, cols, mdl.balanced_forest_spec(len(cols)))
     return spark.createDataFrame(
-        [(r.threshold, r.validation_f1, r.validation_rows, r.validation_positives)],
+        [(r.threshold, r.f1, r.rows, r.positives)],
         "threshold double, f1 double, validation_rows long, validation_positives long")
 
 
@@ -479,7 +480,8 @@ def aligned_alert_prediction_job(spark: SparkSession, base_dir: str) -> DataFram
 def enhanced_alert_prediction_job(spark: SparkSession, base_dir: str) -> DataFrame:
     from muleguard.plans.pipelines import enhanced_alert_prediction
     ledger, alerts, predict = load_tables(spark, base_dir)
-    return enhanced_alert_prediction(spark, ledger, alerts, predict, work_path(spark, "result")).predictions
+    return enhanced_alert_prediction(spark, ledger, alerts, predict, work_path(spark, "result"),
+                                     work_path(spark, "importances")).predictions
 
 
 def basic_alert_prediction_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -46,42 +46,52 @@ class TunedResult:
     validation_positives: int
 
 
-def tuned_classifier(labelled: DataFrame, scoring: DataFrame, columns: list[str] = FEATURE_COLUMNS,
-                     spec: mdl.ForestSpec | None = None, fraction: float = 0.2,
-                     seed: int = smp.SEED) -> TunedResult:
-    """Fit on the fitting side of a stratified split, tune the threshold for
-    F1 on the validation side, refit on all rows, label at that threshold.
+@dataclass
+class Validation:
+    """The threshold with the best F1 on held-out rows; without tuning, F1 is None."""
+    threshold: float | None
+    f1: float | None = None
+    rows: int = 0
+    positives: int = 0
 
-    Guards: no positives -> every probability and label 0, no fit; a class
-    of one row -> no tuning, threshold 0.5.
-    """
+
+def validate(labelled: DataFrame, columns: list[str], spec: mdl.ForestSpec, fraction: float = 0.2,
+             seed: int = smp.SEED) -> Validation:
+    """Fit on the fitting side of a stratified split and tune the threshold for
+    F1 on the validation side. Without positives there is no threshold; with a
+    class of one row it is 0.5."""
     spark = labelled.sparkSession
-    spec = spec or mdl.balanced_forest_spec(len(columns), seed)
     counts = smp.class_counts(labelled)
-    base = scoring.select("acct")
     if counts.get(1, 0) == 0:
-        scored = base.select("acct", F.lit(0.0).alias("probability"), F.lit(0).alias("label"),
-                             F.lit(None).cast("double").alias("threshold"))
+        return Validation(None)
+    if min(counts.values()) < 2 or len(counts) < 2:
+        return Validation(0.5)
+    split = sinks.materialize(spark, smp.stratified_split(labelled, fraction, seed), work_path(spark, "split"))
+    held = split.where("is_validation")
+    model = mdl.fit(mdl.with_vector(split.where("NOT is_validation"), columns), spec)
+    scores = model.score(mdl.with_vector(held, columns)).select(F.col("probability").alias("score"), "label")
+    best, sizes = ev.tune_threshold(scores).first(), smp.class_counts(held)
+    return Validation(float(best["threshold"]), float(best["f1"]), sum(sizes.values()), sizes.get(1, 0))
+
+
+def tuned_classifier(labelled: DataFrame, scoring: DataFrame, columns: list[str] = FEATURE_COLUMNS,
+                     spec: mdl.ForestSpec | None = None, fraction: float = 0.2,
+                     seed: int = smp.SEED) -> TunedResult:
+    """Tune the threshold on a stratified hold-out, refit on all rows, label at
+    that threshold. Without positives every probability and label is 0, and
+    nothing is fitted."""
+    spec = spec or mdl.balanced_forest_spec(len(columns), seed)
+    found = validate(labelled, columns, spec, fraction, seed)
+    if found.threshold is None:
+        scored = scoring.select("acct", F.lit(0.0).alias("probability"), F.lit(0).alias("label"),
+                                F.lit(None).cast("double").alias("threshold"))
         return TunedResult(scored, None, None, 0, 0)
-    threshold, f1, n_val, p_val = 0.5, None, 0, 0
-    if min(counts.values()) >= 2 and len(counts) == 2:
-        split = sinks.materialize(spark, smp.stratified_split(labelled, fraction, seed),
-                                  work_path(spark, "split"))
-        fit_side = split.where(~F.col("is_validation"))
-        val_side = split.where(F.col("is_validation"))
-        model = mdl.fit(mdl.with_vector(fit_side, columns), spec)
-        val_scores = model.score(mdl.with_vector(val_side, columns)).select(
-            F.col("probability").alias("score"), "label")
-        best = ev.tune_threshold(val_scores).first()
-        threshold, f1 = float(best["threshold"]), float(best["f1"])
-        val_counts = smp.class_counts(val_side)
-        n_val, p_val = sum(val_counts.values()), val_counts.get(1, 0)
     model = mdl.fit(mdl.with_vector(labelled, columns), spec)
     scored = model.score(mdl.with_vector(scoring.select("acct", *columns), columns)).select(
         "acct", "probability",
-        (F.col("probability") >= F.lit(threshold)).cast("int").alias("label"),
-        F.lit(threshold).cast("double").alias("threshold"))
-    return TunedResult(scored, threshold, f1, n_val, p_val)
+        (F.col("probability") >= F.lit(found.threshold)).cast("int").alias("label"),
+        F.lit(found.threshold).cast("double").alias("threshold"))
+    return TunedResult(scored, found.threshold, found.f1, found.rows, found.positives)
 
 
 def _write_result(spark: SparkSession, predict: DataFrame, scored: DataFrame, path: str) -> DataFrame:
@@ -151,10 +161,11 @@ def rebalanced_weighted_forest(spark: SparkSession, train: DataFrame, score: Dat
 
 
 def enhanced_alert_prediction(spark: SparkSession, ledger: DataFrame, alerts: DataFrame,
-                              predict: DataFrame, output_path: str,
+                              predict: DataFrame, output_path: str, importances_path: str,
                               seed: int = smp.SEED) -> EnhancedResult:
     """44 features per (account, code), standardization, SMOTE, a weighted
-    300-tree forest, label 1 at probability 0.2 or more."""
+    300-tree forest, label 1 at probability 0.2 or more. Writes the result file
+    and the table of the most important features."""
     cols = list(FEATURE_COLUMNS)
     features = sinks.materialize(spark, sanitize_features(features_enhanced(ledger), cols),
                                  work_path(spark, "enhanced-features"))
@@ -165,6 +176,6 @@ def enhanced_alert_prediction(spark: SparkSession, ledger: DataFrame, alerts: Da
     model, score_rows = rebalanced_weighted_forest(spark, training, scoring, cols, seed)
     scored = model.score(score_rows).select(
         "acct", (F.col("probability") >= ENHANCED_THRESHOLD).cast("int").alias("label"))
-    return EnhancedResult(_write_result(spark, predict, scored, output_path),
-                          importance_table(spark, model, cols))
+    importances = sinks.materialize(spark, importance_table(spark, model, cols), importances_path)
+    return EnhancedResult(_write_result(spark, predict, scored, output_path), importances.orderBy("rank"))
 
