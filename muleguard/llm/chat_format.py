@@ -2,8 +2,9 @@ r"""Renders chat turns as one training text that can be read back exactly.
 
 A turn is ``<|im_start|>role``, a line break, the text, ``<|im_end|>`` and a line
 break. Every rendered turn is parsed again and compared with its source. Where
-the two differ, because the text holds marks of the template, a backslash is put
-into everything that looks like a mark (``<|`` becomes ``<\|``, ``<\|`` becomes
+the two differ, because a text holds marks of the template, which the parser
+takes for its own wherever they stand, a backslash is put into everything that
+looks like a mark (``<|`` becomes ``<\|``, ``<\|`` becomes
 ``<\\|``), which the parser takes out again.
 """
 
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from muleguard.llm.tables import fresh_name
 
 START, END = "<|im_start|>", "<|im_end|>"
-TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*?)" + re.escape(END) + "\n", re.S)
+#: No role or text holds a mark as it is: a tokenizer would read it as the end or start of a turn.
+UNMARKED = r"<(?!\|im_(?:start|end)\|>)"
+TURN = re.compile(rf"{re.escape(START)}((?:[^<\n]++|{UNMARKED})*+)\n((?:[^<]++|{UNMARKED})*+){re.escape(END)}\n")
 #: The role whose texts count in the training loss.
 LEARNED = "assistant"
 
