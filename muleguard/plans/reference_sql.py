@@ -337,12 +337,13 @@ def _enhanced_sql() -> str:
         "send_recv_ratio", "send_recv_count_ratio", "avg_txn_per_acct", "txn_span",
         "txn_frequency", "night_ratio", "cross_bank_ratio", "large_txn_ratio"}]
     filled = ", ".join(_fill(c) for c in agg_cols)
-    return ctes + f""", joined AS (
+    # Materialized steps keep each join apart: run as one pipeline, they stop some DuckDB versions.
+    return ctes + f""", joined AS MATERIALIZED (
   SELECT a.acct, s.* EXCLUDE (acct), r.* EXCLUDE (acct), c.top3_send_concentration, c.top3_recv_concentration
   FROM accts a LEFT JOIN send s ON a.acct = s.acct LEFT JOIN recv r ON a.acct = r.acct
   LEFT JOIN conc c ON a.acct = c.acct),
 filled AS (SELECT acct, {filled} FROM joined),
-derived AS (
+derived AS MATERIALIZED (
   SELECT *,
     {_div('total_send_amt', 'total_recv_amt + 1')} AS send_recv_ratio,
     {_div('send_count', 'recv_count + 1')} AS send_recv_count_ratio,
@@ -353,7 +354,7 @@ derived AS (
     {_div('cross_bank_send_count', 'send_count + 1')} AS cross_bank_ratio,
     {_div('large_send_count', 'send_count + 1')} AS large_txn_ratio
   FROM filled),
-pairs_typed AS (SELECT DISTINCT acct, {_pad('code')} AS acct_type FROM ends)
+pairs_typed AS MATERIALIZED (SELECT DISTINCT acct, {_pad('code')} AS acct_type FROM ends)
 SELECT d.acct, {", ".join(_fill(c, "d") for c in FEATURE_COLUMNS)}, p.acct_type
 FROM pairs_typed p JOIN derived d ON p.acct = d.acct"""
 

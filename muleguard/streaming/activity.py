@@ -3,9 +3,10 @@ as a stream.
 
 New ledger files landing in a folder are read by Structured Streaming's file
 source, oldest first. Each micro-batch updates the per-account totals held in
-the state store (restored from the checkpoint after a restart) and upserts
-the changed accounts into a versioned table, so a restart resumes where the
-last committed batch ended and a replayed batch rewrites the same version.
+the state store (restored from the checkpoint after a restart) and writes only
+the accounts that it changed; a reader takes each account's newest row. A
+restart resumes where the last committed batch ended, and a replayed batch
+overwrites its own rows.
 """
 
 from __future__ import annotations
@@ -45,40 +46,20 @@ def account_activity(ledger: DataFrame) -> DataFrame:
         F.max(LEDGER_DELIVERY_COLUMN).cast("long").alias("last_load_day"))
 
 
-def latest_version(spark: SparkSession, table: str) -> DataFrame | None:
-    """Rows of the newest committed version of a versioned table, if any."""
-    versions = read_if_written(spark, table)
-    if versions is None:
+def current_activity(spark: SparkSession, table: str) -> DataFrame | None:
+    """Each account's row from the newest batch that changed it; None before the first batch."""
+    batches = read_if_written(spark, table)
+    if batches is None:
         return None
-    newest = versions.agg(F.max(VERSION)).first()[0]
-    if newest is None:
-        return None
-    return versions.where(F.col(VERSION) == newest).drop(VERSION)
-
-
-def _version_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-    versions = read_if_written(spark, table)
-    if versions is None:
-        return None
-    older = versions.where(F.col(VERSION) < batch_id)
-    newest = older.agg(F.max(VERSION)).first()[0]
-    if newest is None:
-        return None
-    return older.where(F.col(VERSION) == newest).drop(VERSION)
+    newest = F.max_by(F.struct(*ACTIVITY_COLUMNS), VERSION).alias("newest")
+    return batches.groupBy("acct").agg(newest).select("newest.*")
 
 
-def upsert_by_account(table: str):
-    """A ``foreachBatch`` function: replace the batch's accounts in the newest
-    version older than the batch and write the result as the batch's version.
-    Deterministic in the batch id, so a replayed batch gives the same table."""
+def write_changed_accounts(table: str):
+    """A ``foreachBatch`` function: store the totals of the accounts that the
+    batch changed under the batch's number, which a replayed batch overwrites."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = _version_before(spark, table, batch_id)
-        merged = batch.select(*ACTIVITY_COLUMNS)
-        if previous is not None:
-            merged = previous.join(merged.select("acct"), "acct", "left_anti").select(
-                *ACTIVITY_COLUMNS).unionByName(merged)
-        merged.write.mode("overwrite").parquet(f"{table}/{VERSION}={batch_id}")
+        batch.select(*ACTIVITY_COLUMNS).write.mode("overwrite").parquet(f"{table}/{VERSION}={batch_id}")
     return write
 
 
@@ -87,7 +68,7 @@ def run_account_activity(spark: SparkSession, landing: str, progress: str, table
     """Process every ledger file in ``landing`` not yet processed, then stop.
 
     ``progress`` is the stream's checkpoint folder (offsets and state);
-    ``table`` the versioned output table. Returns the newest version.
+    ``table`` holds each batch's changed accounts. Returns the current totals.
     """
     reader = spark.readStream.schema(RAW_LEDGER_SCHEMA).format(fmt)
     if max_files_per_trigger:
@@ -96,8 +77,8 @@ def run_account_activity(spark: SparkSession, landing: str, progress: str, table
     query = (account_activity(stream).writeStream
              .outputMode("update")
              .option("checkpointLocation", progress)
-             .foreachBatch(upsert_by_account(table))
+             .foreachBatch(write_changed_accounts(table))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return latest_version(spark, table)
+    return current_activity(spark, table)
