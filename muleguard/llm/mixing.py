@@ -1,19 +1,24 @@
 """Sampling rates that bring a corpus to target shares of its domains.
 
 A classifier learned from the labelled documents gives every document a
-probability for each domain, so a document may belong to several. Rates are
-fitted by least squares: the expected tokens of each domain, summed over all
-documents times their rate, shall match the targets, and no rate is negative.
-Each step of the projected gradient is one sum over the documents. A rate
-follows from the few numbers of the steps so far, so nothing else is kept. The
-first steps are taken on the totals of documents with nearly the same
+probability for each domain, so a document may belong to several. Among all
+rates that bring the expected tokens of each domain to its target, those are
+chosen that differ least from 1, by squares. They follow from one number per
+domain, which Newton's method finds; each step is one sum over the documents.
+The first steps are taken on the totals of documents with nearly the same
 probabilities, of which there are at most a few thousand; the last ones, on
 every document, then have little left to do.
+
+No probability is ever 0, so even ordinary documents hold a little of every
+domain. A target below what they hold cannot be met without dropping them; it is
+raised to what is left once the documents of the domain itself are gone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -30,10 +35,10 @@ TARGETS = {"ordinary": 0.99, "low_quality": 0.0, "toxic": 0.01}
 MOST_LABELS = 4_000
 #: Most steps on the merged documents, and again on all of them.
 STEPS = 60
-#: The fit ends when a step moves no document's rate by more than this.
+#: The fit ends when each domain's tokens differ from their target by no more than this share of them.
 CLOSE = 1e-3
-#: Domains with less than this share of the tokens of the largest are left as they are.
-TRACE = 1e-3
+#: Least rate of documents that are ordinary more likely than anything else.
+LEAST = 0.1
 #: The first steps merge documents whose probabilities agree to one in so many: at most 5,151 groups.
 CELLS = 100
 
@@ -65,14 +70,42 @@ def train_domains(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELS) -
     return DomainClassifier(model.fit(rows.text.tolist(), rows.label.tolist()))
 
 
-def _rate(shares: str, steps: list[np.ndarray]) -> Column:
-    """The rate after the given steps: from 1, each moves it by its product with the shares, never below 0."""
-    rate = F.lit(1.0)
-    if steps:
-        listed = F.array(*[F.array(*[F.lit(float(x)) for x in s]) for s in steps])
-        moved = lambda r, s: F.greatest(F.lit(0.0), r - sum(F.col(shares)[k] * s[k] for k in range(len(DOMAINS))))
-        rate = F.aggregate(listed, rate, moved)
-    return rate
+def _reachable(own: np.ndarray, goal: np.ndarray) -> np.ndarray:
+    """The totals nearest to ``goal`` that one rate for the documents of each domain can bring about.
+
+    ``own[j, k]`` are the tokens of domain k in documents that are likeliest of domain j.
+    """
+    found = []
+    for others in product([True, False], repeat=len(DOMAINS) - 1):
+        used = np.flatnonzero([True, *others])
+        rates = np.linalg.pinv(own[np.ix_(used, used)].T) @ goal[used]
+        if rates[0] >= LEAST and rates.min() >= 0:
+            found.append(rates @ own[used])
+    return min(found, key=lambda totals: np.abs(totals - goal).sum())
+
+
+def _pull(measure: Callable, goal: np.ndarray, pull: np.ndarray) -> np.ndarray:
+    """What each domain takes off the rates so that the totals meet ``goal``, starting from ``pull``.
+
+    ``measure`` gives for a pull the value to be made smallest, the totals, and
+    how fast these fall as the pull grows.
+    """
+    n = len(DOMAINS)
+    value, now, slope = measure(pull)
+    for _ in range(STEPS):
+        if (np.abs(now - goal) <= CLOSE * goal + 1e-9 * goal.sum()).all():
+            return pull
+        # Each domain in its own unit, or one that is small beside the largest would be lost.
+        unit = 1 / np.sqrt(np.maximum(np.diag(slope), 1e-12 * slope.max() + 1e-300))
+        step = unit * np.linalg.solve(slope * np.outer(unit, unit) + 1e-6 * np.eye(n), unit * (now - goal))
+        gain, length = step @ (now - goal), 1.0
+        while True:
+            after = measure(pull + length * step)
+            if after[0] <= value - 1e-4 * length * gain + 1e-12 * abs(value) or length < 1e-9:
+                break
+            length /= 2
+        pull, (value, now, slope) = pull + length * step, after
+    raise RuntimeError(f"sampling rates not found in {STEPS} steps: domains hold {now.tolist()} tokens instead of {goal.tolist()}")
 
 
 def fit_rates(known: DataFrame, targets: dict[str, float] = TARGETS, m: str = "domains") -> Column:
@@ -81,29 +114,38 @@ def fit_rates(known: DataFrame, targets: dict[str, float] = TARGETS, m: str = "d
     The size of the mixture is such that ordinary text keeps its amount.
     """
     n, tokens, shares = len(DOMAINS), F.col(f"{m}.tokens"), F.col(f"{m}.shares")
-    total = lambda weight: [F.coalesce(F.sum(weight * tokens * shares[k]), F.lit(0.0)) for k in range(n)]
-    cells = known.where(tokens > 0).groupBy(*[F.round(shares[k] * CELLS).alias(f"cell{k}") for k in range(n - 1)]).agg(
-        F.sum(tokens).alias("tokens"), *[x.alias(f"total{k}") for k, x in enumerate(total(F.lit(1.0)))],
-        *[x.alias(f"total{k}{j}") for k in range(n) for j, x in enumerate(total(shares[k]))]).toPandas().to_numpy(float)[:, n - 1:]
-    weights, sums = cells[:, 1:n + 1], cells.sum(0)[1:]
-    typical = weights / cells[:, :1]
-    # Scaled by this matrix, a step of length one never overshoots.
-    scale = np.linalg.pinv(sums[n:].reshape(n, n), rcond=TRACE, hermitian=True)
-    goal = np.array([targets[d] for d in DOMAINS]) * sums[0] / targets[DOMAINS[0]]
-    steps, rates = [], np.ones(len(cells))
-    while len(steps) < STEPS:
-        step = scale @ (rates @ weights - goal)
-        if np.abs(step).max() <= CLOSE:
-            break
-        steps.append(step)
-        rates = np.maximum(rates - typical @ step, 0.0)
-    for _ in range(STEPS):
-        now = np.array(known.agg(*total(_rate(f"{m}.shares", steps))).first())
-        step = scale @ (now - goal)
-        if np.abs(step).max() <= CLOSE:
-            break
-        steps.append(step)
-    return _rate(f"{m}.shares", steps)
+    likeliest = F.array_position(shares, F.array_max(shares)).cast("int") - 1
+    least = F.when(likeliest == 0, LEAST).otherwise(0.0)
+    cells = known.where(tokens > 0).groupBy(likeliest.alias("domain"), *[F.round(shares[k] * CELLS).alias(f"cell{k}") for k in range(n - 1)]).agg(
+        F.sum(tokens).alias("tokens"), *[F.sum(tokens * shares[k]).alias(f"total{k}") for k in range(n)]).toPandas()
+    if not len(cells):
+        return F.lit(1.0)
+    domain, size = cells["domain"].to_numpy(), cells["tokens"].to_numpy(float)
+    typical = cells[[f"total{k}" for k in range(n)]].to_numpy(float) / size[:, None]
+    own = np.array([size[domain == j] @ typical[domain == j] for j in range(n)])
+    if not own[0, 0]:
+        raise ValueError("no text is likelier ordinary than anything else, so nothing sets the size of the mixture")
+    goal = _reachable(own, np.array([targets[d] for d in DOMAINS]) * own[:, 0].sum() / targets[DOMAINS[0]])
+
+    def of_cells(pull: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        taken, floor = typical @ pull, np.where(domain == 0, LEAST, 0.0)
+        rate = np.maximum(1 - taken, floor)
+        moving = typical * (size * (1 - taken > floor))[:, None]
+        return pull @ goal - size @ ((rate - 1) ** 2 / 2 + taken * rate), (size * rate) @ typical, moving.T @ typical
+
+    def taken_by(pull: np.ndarray) -> Column:
+        return sum(shares[k] * float(pull[k]) for k in range(n))
+
+    def of_documents(pull: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        taken = taken_by(pull)
+        rate = F.greatest(1 - taken, least)
+        moving = F.when(1 - taken > least, tokens).otherwise(0)
+        sums = np.array(known.where(tokens > 0).agg(
+            F.sum(tokens * ((rate - 1) * (rate - 1) / 2 + taken * rate)), *[F.sum(tokens * rate * shares[k]) for k in range(n)],
+            *[F.sum(moving * shares[j] * shares[k]) for j in range(n) for k in range(n)]).first(), float)
+        return pull @ goal - sums[0], sums[1:n + 1], sums[n + 1:].reshape(n, n)
+
+    return F.greatest(1 - taken_by(_pull(of_documents, goal, _pull(of_cells, goal, np.zeros(n)))), least)
 
 
 def mix(docs: DataFrame, labels: DataFrame, into: str = "rate") -> DataFrame:

@@ -169,3 +169,12 @@ def test_rates_reach_the_targets(spark):
     totals = sum(r.rate * r.domains.tokens * np.array(r.domains.shares) for r in rated)
     assert min(r.rate for r in rated) >= 0
     assert np.allclose(totals / totals.sum(), [0.9, 0.05, 0.05], atol=0.01)
+
+
+def test_no_ordinary_text_is_dropped_where_the_domains_overlap(spark):
+    toxic = [0.02 + 0.001 * (i % 80) for i in range(400)]  # far more in sum than the target allows
+    rows = [(10, [0.999 - t, 0.001, t]) for t in toxic] + [(10, [0.1, 0.001, 0.899])] * 40
+    known = spark.createDataFrame([(r,) for r in rows], "domains struct<tokens: long, shares: array<double>>")
+    rates = [r.rate for r in known.select("domains.shares", mixing.fit_rates(known).alias("rate")).sort(F.col("shares")[2]).collect()]
+    assert min(rates[:400]) > 0.8 and max(rates[:400]) < 1.3
+    assert max(rates[400:]) < 0.1
