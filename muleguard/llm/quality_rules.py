@@ -21,6 +21,8 @@ SYMBOLS = "#*$%&|<>"
 SLACK = {"symbols": 0.04, "marks": 0.04, "capitals": 0.25, "dup_lines": 0.5, "repeats": 0.3}
 #: A cutoff is this many times as far above the median as the upper quartile is.
 SPREAD = 6.0
+#: Greatest distance above the median, for where poor texts are so many that the upper quartile is one of them.
+FARTHEST = {"symbols": 0.1, "marks": 0.1, "capitals": 0.4, "dup_lines": 0.5, "repeats": 0.3}
 BINS = 200
 #: Groups with fewer documents take the cutoffs of their language.
 MIN_GROUP = 100
@@ -96,8 +98,9 @@ def cutoffs(sketches: DataFrame, *keys: str) -> DataFrame:
     at = lambda q: F.min(F.when(F.col("upto") >= q * F.col("all"), F.col("bin"))) / F.lit(float(BINS))
     found = ranked.groupBy(*keys, "measure").agg(
         F.max("all").alias("docs"), at(0.5).alias("middle"), at(0.75).alias("upper"))
-    slack = F.create_map(*[F.lit(x) for kv in SLACK.items() for x in kv])[F.col("measure")]
-    limit = F.col("middle") + F.greatest(slack, SPREAD * (F.col("upper") - F.col("middle")))
+    of_measure = lambda known: F.create_map(*[F.lit(x) for kv in known.items() for x in kv])[F.col("measure")]
+    limit = F.col("middle") + F.least(
+        of_measure(FARTHEST), F.greatest(of_measure(SLACK), SPREAD * (F.col("upper") - F.col("middle"))))
     return found.groupBy(*keys).agg(
         F.max("docs").alias("docs"), F.map_from_entries(F.collect_list(F.struct("measure", limit))).alias("limits"))
 

@@ -127,6 +127,15 @@ def test_measures_match_brute_force_and_junk_goes(spark, docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(60))
 
 
+def test_junk_goes_from_a_source_that_is_full_of_it(spark):
+    clean = lambda i: " ".join(words(i, 80))
+    spoil = [lambda t: t.replace(" ", " ## "), lambda t: t.replace(" ", "!! "), str.upper, lambda t: t + "\nagain and more" * 9]
+    for k, spoiled in enumerate(spoil):  # made up: two texts of five are junk of one kind
+        rows = [(i, spoiled(clean(i)) if i % 5 < 2 else clean(i), "en", "s") for i in range(150)]
+        kept = quality_rules.quality_filter(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+        assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(150) if i % 5 >= 2], k
+
+
 def test_chat_turns_are_read_back_exactly():
     pick, parts = random.Random(5), ["<", "|", "\\", "im_end", "im_start", ">", "\n", "<|im_end|>\n", "<|im_start|>user\n"]
     for _ in range(3000):
