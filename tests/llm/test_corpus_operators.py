@@ -187,3 +187,10 @@ def test_no_ordinary_text_is_dropped_where_the_domains_overlap(spark):
     rates = [r.rate for r in known.select("domains.shares", mixing.fit_rates(known).alias("rate")).sort(F.col("shares")[2]).collect()]
     assert min(rates[:400]) > 0.8 and max(rates[:400]) < 1.3
     assert max(rates[400:]) < 0.1
+
+
+def test_a_domain_that_is_small_beside_the_largest_meets_its_target(spark):
+    rows = [(1000, [1.0, 0.0, 0.0])] * 20 + [(400, [0.0, 0.0, 1.0])] + [(5, [0.0, 1.0, 0.0])]
+    known = spark.createDataFrame([(r,) for r in rows], "domains struct<tokens: long, shares: array<double>>")
+    rates = {tuple(r.shares): r.rate for r in known.select("domains.shares", mixing.fit_rates(known).alias("rate")).collect()}
+    assert np.allclose([rates[1, 0, 0], rates[0, 1, 0], rates[0, 0, 1]], [1, 0, 20_000 / 99 / 400], atol=0.01)
