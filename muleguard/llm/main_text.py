@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from muleguard.llm.tables import read_table
 
-#: Elements whose content is not text to read.
-RAW = "script style noscript template textarea title svg math iframe object canvas audio video select head"
+#: Elements whose content is not text to read. Of a head all that can be text is in such elements.
+RAW = set("script style noscript template textarea title svg math iframe object canvas audio video select".split())
+#: Those that hold code: never closed, they reach to the end of the page, as in browsers.
+CODE = {"script", "style"}
 #: Elements that stand within a line; all others begin a new block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q "
              "s samp small span strike strong sub sup time tt u var wbr".split())
@@ -42,9 +44,9 @@ CONTENT = set("article content main story post entry body text".split())
 SHARED = {"header", "banner", "text"}
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW.split()) + r")\b(?>[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?>[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?>[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|</?[a-z][^>]*>|<[!?/][^>]*>", re.I | re.S)
+ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in RAW}
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 #: Evidence, in units of log odds for boilerplate.
@@ -67,7 +69,7 @@ class Block:
 
 def _evidence(before: float, tag: str, attributes: str) -> float:
     """What an element adds to what is known from the elements around it."""
-    if tag in ("html", "body"):
+    if tag in ("html", "head", "body"):
         return before
     words = {w for m in MARKS.findall(attributes) for w in re.findall("[a-z]+", m.lower())} if attributes else set()
     noise = words & NOISE
@@ -94,14 +96,23 @@ def blocks_of(page: str) -> list[Block]:
         now.pieces.append(text)
         now.linked += len(text) if links else 0
 
-    at = 0
-    for found in TOKEN.finditer(page):
+    at, unclosed = 0, set()
+    while found := TOKEN.search(page, at):
         if found.start() > at:
             add(page[at:found.start()])
         at = found.end()
         tag = (found["tag"] or "").lower()
         if not tag:
             continue
+        if tag in RAW:
+            if not found["end"] and tag not in unclosed:
+                if end := ENDS[tag].search(page, at):
+                    at = end.end()
+                elif tag in CODE:
+                    at = len(page)
+                else:  # the page goes on after the tag
+                    unclosed.add(tag)
+            continue
         if tag == "br":
             add(" ")
         elif tag not in INLINE:

@@ -162,6 +162,15 @@ def test_main_text_leaves_the_boilerplate():
     assert smallest_cut([(5, 0), (1, 2), (0, 5)], {(0, 1): 3, (1, 2): 0.5}) == [True, True, False]
 
 
+def test_main_text_does_not_end_at_an_element_left_open():
+    text = "A paragraph with a good number of words, as articles have them, and some more and more"
+    page = f"<html><head><meta charset=utf-8><title>No</title><style>p {{}}</style><body><article><p>{text}</article>"
+    assert main_text(page) == main_text(page.replace("<body>", "</head><body>")) == main_text(page.replace("<body>", "")) == text
+    for tag in ("video", "svg", "object", "noscript", "select"):
+        assert main_text(page.replace("<p>", f"<{tag} id=x><p>")) == text
+    assert main_text(f"{page}<script>var words = 'that are code and no text to read, however many they may be'") == text
+
+
 def test_subwords_find_unseen_spellings():
     pick = random.Random(6)
     make = lambda i, bad: " ".join(words(i, 30) + ["zorkig" + pick.choice("aeiou") * bad] * bad + words(-i - 1, 30))
