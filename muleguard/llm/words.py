@@ -66,12 +66,13 @@ class Words:
         return self.buffer[self.starts[a]:self.ends[b - 1]] if b > a else b""
 
 
-def words_of(texts: Sequence[str | None], lower: bool = False) -> Words:
-    """Hashes every word; ``lower`` folds the letters A-Z first."""
+def words_of(texts: Sequence[str | None], lower: bool = False, gaps: np.ndarray = _SPACE) -> Words:
+    """Hashes every word; ``lower`` folds the letters A-Z first. ``gaps`` marks the
+    bytes that part words; the space must be one of them."""
     encoded = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     buffer = b" ".join(encoded) + b" "
     data = np.frombuffer(buffer, np.uint8)
-    space = _SPACE[data]
+    space = gaps[data]
     change = np.flatnonzero(np.diff(space, prepend=True))
     starts, ends = change[::2], change[1::2]
     codes = _BYTE_CODE[_LOWER[data] if lower else data]
