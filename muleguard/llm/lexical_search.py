@@ -90,31 +90,32 @@ class Best:
 
 
 def contributions(frame: pd.DataFrame, items: Items, n_docs: int, n_terms: int) -> np.ndarray:
-    """What each term of the items adds to the score of each document when it is asked for once."""
+    """What each term of the items (rows) adds to the score of each document (columns) when it is asked for once."""
     terms, counts = np.concatenate(frame.terms.tolist()), np.concatenate(frame.counts.tolist()).astype(np.int64)
     rows = np.repeat(np.arange(len(frame)), [len(t) for t in frame.terms])
     places = np.minimum(np.searchsorted(items.vocabulary, terms), len(items.vocabulary) - 1)
     known = items.vocabulary[places] == terms
     rows, places, counts = rows[known], places[known], counts[known]
     length = 75 + np.array([25 * int(n) * n_docs // n_terms for n in frame.n_terms], np.int64)[rows]
-    values = np.zeros((len(frame), len(items.vocabulary)), np.int64)
-    values[rows, places] = items.weights[places] * (1_000_000_000 * counts // (1000 * counts + 12 * length))
+    values = np.zeros((len(items.vocabulary), len(frame)), np.int64)
+    values[places, rows] = items.weights[places] * (1_000_000_000 * counts // (1000 * counts + 12 * length))
     return values
 
 
 def similar_blocks(values: np.ndarray, size: int = BLOCK) -> tuple[np.ndarray, np.ndarray]:
-    """Puts each row with the most similar of evenly spread rows: an order of the rows and the starts of its blocks."""
-    if len(values) <= size:
-        return np.arange(len(values)), np.array([0])
-    shape = values / np.sqrt((values.astype(float) ** 2).sum(1, keepdims=True))
-    nearest = (shape @ shape[::size].T).argmax(1)
+    """Puts each column with the most similar of evenly spread columns: an order of the columns and the starts of its blocks."""
+    if values.shape[1] <= size:
+        return np.arange(values.shape[1]), np.array([0])
+    shape = values.astype(np.float32)
+    shape /= np.sqrt((shape * shape).sum(0))
+    nearest = (shape[:, ::size].T @ shape).argmax(0)
     order = np.argsort(nearest, kind="stable")
     return order, np.flatnonzero(np.diff(nearest[order], prepend=-1))
 
 
 def search_segment(docs: np.ndarray, values: np.ndarray, items: Items, best: list[Best], k: int) -> None:
     """Updates the best documents of every item by those of a segment, given their contributions."""
-    most = values.max(0)
+    most = values.max(1)
     asking: dict[int, list[int]] = {}
     for i, (terms, times) in enumerate(zip(items.terms, items.times)):
         # Documents that have only the weakest terms, which do not add up to the least score, need no list.
@@ -124,17 +125,18 @@ def search_segment(docs: np.ndarray, values: np.ndarray, items: Items, best: lis
                 asking.setdefault(int(t), []).append(i)
     scored = np.zeros((len(items.terms), len(docs)), bool)
     for t, who in asking.items():
-        rows = np.flatnonzero(values[:, t])
-        columns = np.unique(np.concatenate([items.terms[i] for i in who]))
-        listed = values[np.ix_(rows, columns)]
+        holding = np.flatnonzero(values[t])
+        terms = np.unique(np.concatenate([items.terms[i] for i in who])) if len(who) > 1 else items.terms[who[0]]
+        listed = values[terms[:, None], holding]
         order, starts = similar_blocks(listed)
-        summary, sizes = np.maximum.reduceat(listed[order], starts), np.diff(starts, append=len(rows))
+        summary = np.maximum.reduceat(listed[:, order], starts, 1)
+        sizes = np.append(starts[1:], len(holding)) - starts
         for i in who:
-            bound = summary[:, np.searchsorted(columns, items.terms[i])] @ items.times[i]
-            scored[i, rows[order[np.repeat(bound >= best[i].least(k), sizes)]]] = True
-    for i, rows in enumerate(map(np.flatnonzero, scored)):
-        if len(rows):
-            best[i].add(docs[rows], values[np.ix_(rows, items.terms[i])] @ items.times[i], k)
+            bound = items.times[i] @ summary[np.searchsorted(terms, items.terms[i])]
+            scored[i, holding[order[np.repeat(bound >= best[i].least(k), sizes)]]] = True
+    for i, found in enumerate(map(np.flatnonzero, scored)):
+        if len(found):
+            best[i].add(docs[found], items.times[i] @ values[items.terms[i][:, None], found], k)
 
 
 def _search(items: Items, n_docs: int, n_terms: int, k: int):

@@ -63,8 +63,8 @@ def test_search_ranks_like_brute_force(spark, monkeypatch, round_terms):
 
 
 def test_blocks_hold_every_row_once():
-    values = np.random.default_rng(1).integers(0, 50, (300, 12)) * (np.arange(12) < 9)
-    order, starts = lexical_search.similar_blocks(values + 1, 8)
+    values = np.random.default_rng(1).integers(1, 50, (12, 300))
+    order, starts = lexical_search.similar_blocks(values, 8)
     assert sorted(order) == list(range(300)) and starts[0] == 0 and len(starts) > 5
 
 
