@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from muleguard.functions.flags import HOME_BANK_CODE
-from muleguard.functions.parsing import code_rank, format_code, pad_code
+from muleguard.functions.parsing import code_rank, format_code, pad_code, parse_number
 
 
 def _ledger_ends(ledger: DataFrame) -> DataFrame:
@@ -84,6 +84,13 @@ def label_accounts(training: DataFrame, alerts: DataFrame) -> DataFrame:
             .drop("_alert"))
 
 
+def alert_days(alerts: DataFrame) -> DataFrame:
+    """``(acct, alert_day)`` per alerted account: its earliest readable event day as
+    a whole number, NULL if none can be read."""
+    return (alerts.where(F.col("acct").isNotNull()).groupBy("acct")
+            .agg(F.min(parse_number("event_date").try_cast("long")).alias("alert_day")))
+
+
 def scoring_accounts(features: DataFrame, predict: DataFrame) -> DataFrame:
     """Feature rows of accounts on the prediction list, any bank code."""
     return features.join(distinct_accounts(predict), "acct", "left_semi")

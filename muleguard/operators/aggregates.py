@@ -77,18 +77,20 @@ def transfer_legs(clean: DataFrame) -> DataFrame:
     return legs.where(F.col("acct").isNotNull())
 
 
-def with_amount_bands(legs: DataFrame, mean: DataFrame, large_factor: float = LARGE_FACTOR,
+def with_amount_bands(legs: DataFrame, mean: DataFrame | Column, large_factor: float = LARGE_FACTOR,
                       small_factor: float = SMALL_FACTOR,
                       small_floor: float | None = SMALL_FLOOR) -> DataFrame:
     """Add ``is_large`` (amount > 2 x ledger mean) and ``is_small`` (amount
     below a tenth of it, floored at ``small_floor``) to legs.
 
     ``mean`` is the one-row table of :func:`ledger_mean`, used as a scalar
-    subquery, so a result that needs neither flag does not read the ledger for it.
+    subquery, so a result that needs neither flag does not read the ledger for it;
+    or a column, where legs differ in the mean that they are compared with.
     """
     amt = F.col("amt")
-    large_cut = mean.scalar() * F.lit(large_factor)
-    small_cut = mean.scalar() * F.lit(small_factor)
+    mean = mean if isinstance(mean, Column) else mean.scalar()
+    large_cut = mean * F.lit(large_factor)
+    small_cut = mean * F.lit(small_factor)
     if small_floor is not None:
         small_cut = F.greatest(small_cut, F.lit(small_floor))
     return legs.select(
@@ -176,8 +178,14 @@ def pair_legs(pairs: DataFrame) -> DataFrame:
             .select("_p.*", "total_amt"))
 
 
+def leg_totals(legs: DataFrame) -> DataFrame:
+    """Pair totals of a selection of legs: ``(acct, is_send, cp, total_amt)``."""
+    return (legs.where(F.col("cp").isNotNull()).groupBy("acct", "is_send", "cp")
+            .agg(F.coalesce(F.sum("amt"), F.lit(0.0)).alias("total_amt")))
+
+
 def ranked_counterparties(pairs: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The ``k`` largest pair totals of every (account, side).
+    """The ``k`` largest of every (account, side), from pair totals seen from both ends.
 
     The rank is filtered directly, so Spark plans a group limit: each map
     task forwards at most ``k`` rows per (account, side) before the shuffle,
@@ -185,14 +193,12 @@ def ranked_counterparties(pairs: DataFrame, k: int = TOP_K) -> DataFrame:
     Ties are broken by counterparty id in byte order.
     """
     w = Window.partitionBy("acct", "is_send").orderBy(F.desc("total_amt"), F.asc("cp"))
-    return (pair_legs(pairs)
-            .withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= k))
+    return pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 def top_counterparties(pairs: DataFrame, k: int = TOP_K) -> DataFrame:
     """``(acct, direction, rank, counterparty, total_amt)`` for ranks 1 to k."""
-    ranked = ranked_counterparties(pairs, k)
+    ranked = ranked_counterparties(pair_legs(pairs), k)
     return ranked.select(
         "acct",
         F.when(F.col("is_send"), F.lit("send")).otherwise(F.lit("recv")).alias("direction"),
@@ -201,21 +207,21 @@ def top_counterparties(pairs: DataFrame, k: int = TOP_K) -> DataFrame:
         "total_amt")
 
 
-def counterparty_stats(pairs: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Per account: distinct counterparties and the top-k share of pair totals.
+def counterparty_stats(legs: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Per account: distinct counterparties and the top-k share of pair totals, from
+    pair totals seen from both ends (:func:`pair_legs`, :func:`leg_totals`).
 
     Columns ``acct, unique_recv_accts, unique_send_accts,
     top3_send_concentration, top3_recv_concentration``; a side without pairs
     is NULL. The share is 0 unless the side's pair totals sum to a positive
     value.
     """
-    legs = pair_legs(pairs)
     sides = legs.groupBy("acct").agg(
         F.sum(_on("send", F.lit(1).cast("long"))).alias("unique_recv_accts"),
         F.sum(_on("recv", F.lit(1).cast("long"))).alias("unique_send_accts"),
         F.sum(_on("send", F.col("total_amt"))).alias("_send_sum"),
         F.sum(_on("recv", F.col("total_amt"))).alias("_recv_sum"))
-    top = ranked_counterparties(pairs, k).groupBy("acct").agg(
+    top = ranked_counterparties(legs, k).groupBy("acct").agg(
         F.sum(_on("send", F.col("total_amt"))).alias("_send_top"),
         F.sum(_on("recv", F.col("total_amt"))).alias("_recv_top"))
     joined = sides.join(top, "acct", "left")

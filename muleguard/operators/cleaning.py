@@ -21,13 +21,14 @@ CLEAN_COLUMNS = (
 )
 
 
-def clean_transactions(ledger: DataFrame, coerce_amount: bool = True) -> DataFrame:
+def clean_transactions(ledger: DataFrame, coerce_amount: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse amounts, day numbers and times, and pad single-digit bank codes.
 
     ``txn_amt`` becomes a double; a missing or unparsable amount becomes 0.0,
     or stays NULL with ``coerce_amount=False``. ``txn_date`` and ``txn_time``
     become longs, 0 when unparsable, truncated toward zero (so ``'12:30:00'``
-    is 0 and ``'093015'`` is 93015). Other text passes through unchanged.
+    is 0 and ``'093015'`` is 93015). Other text passes through unchanged, and so do
+    the further columns named in ``keep``.
     """
     amount = parse_number_or("txn_amt", 0.0) if coerce_amount else parse_number("txn_amt")
     return ledger.select(
@@ -42,6 +43,7 @@ def clean_transactions(ledger: DataFrame, coerce_amount: bool = True) -> DataFra
         F.col("currency_type"),
         F.col("channel_type"),
         F.col("load_day").cast("long").alias("load_day"),
+        *keep,
     )
 
 

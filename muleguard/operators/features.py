@@ -24,7 +24,9 @@ from muleguard.operators.aggregates import (
     account_aggregates,
     channel_counts,
     counterparty_stats,
+    leg_totals,
     ledger_mean,
+    pair_legs,
     pair_totals,
     transfer_legs,
     with_amount_bands,
@@ -96,8 +98,12 @@ def raw_account_features(clean: DataFrame, mean: DataFrame,
     """
     legs = transfer_legs(clean)
     banded = with_amount_bands(legs, mean, small_floor=small_floor)
+    return _leg_features(banded, pair_legs(pair_totals(clean)), legs)
+
+
+def _leg_features(banded: DataFrame, pairs: DataFrame, legs: DataFrame) -> DataFrame:
     core = account_aggregates(banded, [*LEG_FEATURES, "send_rows", "recv_rows", "min_code"])
-    counterparties = counterparty_stats(pair_totals(clean))
+    counterparties = counterparty_stats(pairs)
     channels = channel_counts(legs)
     joined = core.join(counterparties, "acct", "left").join(channels, "acct", "left")
     return joined.select(
@@ -167,7 +173,10 @@ def finish_aligned(raw: DataFrame, alerts: DataFrame, predict: DataFrame) -> Dat
     """From per-account raw aggregates (NULL for absent sides, with
     ``min_code``) to the aligned table: add list-only accounts, derive the
     ratios from the unfilled values, then zero-fill and attach the bank code."""
-    universe = raw.join(account_lists(alerts, predict), "acct", "full")
+    return _finished(raw.join(account_lists(alerts, predict), "acct", "full"))
+
+
+def _finished(universe: DataFrame) -> DataFrame:
     derived = _with_derived(universe, "aligned")
     acct_type = F.coalesce(format_code("min_code"), F.lit(HOME_BANK_CODE))
     return derived.select("acct", *[_typed_filled(c) for c in FEATURE_COLUMNS],
@@ -189,6 +198,24 @@ def features_aligned(ledger: DataFrame, alerts: DataFrame, predict: DataFrame) -
     return features_aligned_from_clean(clean_transactions(ledger, coerce_amount=True), alerts, predict)
 
 
+def features_before(clean: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Aligned features of the accounts in ``cutoffs`` (acct, cutoff_day), each from
+    transfers before its own day only; accounts without any have zeros.
+
+    Large and small amounts are measured against the mean of the whole ledger before
+    that day. It comes from the ledger's totals per day, added up once for each
+    distinct cutoff, so the ledger is not read again for every account.
+    """
+    by_day = clean.groupBy("txn_date").agg(F.sum("txn_amt").alias("_sum"), F.count("txn_amt").alias("_n"))
+    means = (cutoffs.select("cutoff_day").distinct()
+             .join(by_day, F.col("txn_date") < F.col("cutoff_day"), "left").groupBy("cutoff_day")
+             .agg(F.coalesce(safe_divide(F.sum("_sum"), F.sum("_n")), F.lit(0.0)).alias("_mean")))
+    legs = (transfer_legs(clean).join(cutoffs, "acct").where(F.col("txn_date") < F.col("cutoff_day"))
+            .join(means, "cutoff_day"))
+    raw = _leg_features(with_amount_bands(legs, F.col("_mean")), leg_totals(legs), legs)
+    return _finished(cutoffs.select("acct").join(raw, "acct", "left"))
+
+
 def account_type_pairs_from_clean(clean: DataFrame) -> DataFrame:
     """Distinct (account, padded bank code) pairs from both ends; a NULL code is a value."""
     legs = transfer_legs(clean)

@@ -253,7 +253,7 @@ def pair_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_k_concentration_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    stats = agg.counterparty_stats(agg.pair_totals(_clean(spark, base_dir)))
+    stats = agg.counterparty_stats(agg.pair_legs(agg.pair_totals(_clean(spark, base_dir))))
     return stats.select("acct", "top3_send_concentration", "top3_recv_concentration")
 
 
