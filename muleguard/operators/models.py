@@ -11,7 +11,8 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -28,6 +29,10 @@ MAX_BINS = 64
 # fewer passes for deep or many trees.
 MAX_MEMORY_MB = 1024
 
+# Class-balanced draws that the trees of a balanced forest are spread over. Each is a
+# fit of its own, so a draw for every tree takes about twenty times as long.
+BAGS = 25
+
 # Training rows in one partition of a fit.
 ROWS_PER_PARTITION = 100_000
 
@@ -98,7 +103,7 @@ class ProbabilityModel:
 
 
 def _estimator(spec: ForestSpec, trees: int, seed: int, weight_col: str | None,
-               cache_nodes: bool = True, leaf_share: float = 0.0):
+               cache_nodes: bool = True):
     # For fits over many rows, node ids are cached per row (and checkpointed
     # to the session's checkpoint folder) instead of shipping every tree to
     # the executors on each pass; this halves the 300-tree forest's fit time.
@@ -107,21 +112,18 @@ def _estimator(spec: ForestSpec, trees: int, seed: int, weight_col: str | None,
                   maxBins=MAX_BINS, minInstancesPerNode=spec.min_leaf, impurity="gini", seed=seed,
                   maxMemoryInMB=MAX_MEMORY_MB, cacheNodeIds=cache_nodes, checkpointInterval=10)
     if weight_col:
-        # Balanced weights add up to the number of rows, and a leaf needs its least
-        # size in weight; MLlib takes that as a share below one half.
-        common |= dict(weightCol=weight_col, minInstancesPerNode=1,
-                       minWeightFractionPerNode=min(leaf_share, 0.499) if spec.min_leaf > 1 else 0.0)
+        common["weightCol"] = weight_col
     if spec.single_tree:
         return DecisionTreeClassifier(**common)
     return RandomForestClassifier(numTrees=trees, featureSubsetStrategy=spec.subset,
                                   bootstrap=True, subsamplingRate=1.0, **common)
 
 
-def in_fixed_order(rows: DataFrame, count: int) -> DataFrame:
+def in_fixed_order(rows: DataFrame, count: int, least: int = 8) -> DataFrame:
     """The rows by hash of ``acct``, sorted, in a number of partitions that depends
     on their count alone. Bootstrap draws follow partitions and row order, so the
     same rows and seed grow the same trees under any session settings."""
-    return rows.repartition(max(8, -(-count // ROWS_PER_PARTITION)), "acct").sortWithinPartitions("acct", "label")
+    return rows.repartition(max(least, -(-count // ROWS_PER_PARTITION)), "acct").sortWithinPartitions("acct", "label")
 
 
 def fit(train: DataFrame, spec: ForestSpec) -> ProbabilityModel:
@@ -144,7 +146,7 @@ def fit(train: DataFrame, spec: ForestSpec) -> ProbabilityModel:
             "label", F.col("label").cast("double"))
         weight_col = "weight"
     if spec.bags <= 1:
-        model = _estimator(spec, spec.trees, spec.seed, weight_col, leaf_share=spec.min_leaf / total).fit(in_fixed_order(data, total))
+        model = _estimator(spec, spec.trees, spec.seed, weight_col).fit(in_fixed_order(data, total))
         return ProbabilityModel(parts=[(model, 1.0)])
     keyed = train.select("acct", F.col("label").cast("int").alias("label"), VECTOR)
     bags = materialize(spark, balanced_bags(keyed, spec.bags, spec.seed), work_path(spark, "bags"))
@@ -152,7 +154,7 @@ def fit(train: DataFrame, spec: ForestSpec) -> ProbabilityModel:
 
     def fit_bag(b: int):
         rows = bags.where(F.col("bag") == b).select("acct", F.col("label").cast("double").alias("label"), VECTOR)
-        rows = in_fixed_order(rows, 2 * min(counts.values()))
+        rows = in_fixed_order(rows, 2 * min(counts.values()), least=1)
         return _estimator(spec, sizes[b], spec.seed + b, None, cache_nodes=False).fit(rows), float(sizes[b])
 
     active = [b for b in range(spec.bags) if sizes[b] > 0]
@@ -162,6 +164,28 @@ def fit(train: DataFrame, spec: ForestSpec) -> ProbabilityModel:
     return ProbabilityModel(parts=parts)
 
 
+def fit_boosted(train: DataFrame, seed: int = SEED) -> ProbabilityModel:
+    """Gradient-boosted trees on rows weighted so that both classes weigh the same."""
+    return _fit_weighted(train, GBTClassifier(
+        featuresCol=VECTOR, labelCol="label", weightCol="weight", maxIter=40, maxDepth=4, stepSize=0.1,
+        subsamplingRate=0.8, maxBins=MAX_BINS, minInstancesPerNode=5, cacheNodeIds=False, seed=seed))
+
+
+def fit_logistic(train: DataFrame) -> ProbabilityModel:
+    """Logistic regression on standardized rows, both classes weighing the same."""
+    return _fit_weighted(train, LogisticRegression(
+        featuresCol=VECTOR, labelCol="label", weightCol="weight", regParam=0.01, maxIter=50, tol=1e-5,
+        standardization=False))
+
+
+def _fit_weighted(train: DataFrame, estimator) -> ProbabilityModel:
+    counts = class_counts(train)
+    if len(counts) < 2:
+        return ProbabilityModel(constant=float(counts.get(1, 0) > 0))
+    rows = class_weights(train.select("acct", "label", VECTOR)).withColumn("label", F.col("label").cast("double"))
+    return ProbabilityModel(parts=[(estimator.fit(in_fixed_order(rows, sum(counts.values()), least=1)), 1.0)])
+
+
 # Model presets.
 def random_forest_spec(n_features: int, seed: int = SEED) -> ForestSpec:
     """Default forest: 100 unlimited-depth trees, sqrt features, bootstrap."""
@@ -174,12 +198,12 @@ def decision_tree_spec(seed: int = SEED) -> ForestSpec:
 
 
 def weighted_forest_spec(n_features: int, seed: int = SEED) -> ForestSpec:
-    """300 trees of depth 10, at least 10 weighted rows per leaf, balanced class weights."""
+    """300 trees of depth 10, at least 10 rows per leaf, balanced class weights."""
     return ForestSpec(trees=300, max_depth=10, min_leaf=10, subset=features_per_split(n_features),
                       weighted=True, seed=seed)
 
 
-def balanced_forest_spec(n_features: int, seed: int = SEED, trees: int = 500, bags: int = 10) -> ForestSpec:
+def balanced_forest_spec(n_features: int, seed: int = SEED, trees: int = 500, bags: int = BAGS) -> ForestSpec:
     """500 unlimited-depth trees on class-balanced samples, in ``bags`` bags."""
     return ForestSpec(trees=trees, subset=features_per_split(n_features), seed=seed, bags=bags)
 

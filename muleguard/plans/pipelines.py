@@ -94,7 +94,11 @@ def tuned_classifier(labelled: DataFrame, scoring: DataFrame, columns: list[str]
     return TunedResult(scored, found.threshold, found.f1, found.rows, found.positives)
 
 
-def _write_result(spark: SparkSession, predict: DataFrame, scored: DataFrame, path: str) -> DataFrame:
+def _learnable(training: DataFrame, learn_from: DataFrame | None) -> DataFrame:
+    return training if learn_from is None else training.join(acc.distinct_accounts(learn_from), "acct", "left_semi")
+
+
+def write_result(spark: SparkSession, predict: DataFrame, scored: DataFrame, path: str) -> DataFrame:
     """Align per-account labels to the list, write the file, read it back in order."""
     aligned = acc.align_predictions(predict, scored.select("acct", "label"), default=0)
     sinks.write_predictions(aligned, path)
@@ -103,33 +107,37 @@ def _write_result(spark: SparkSession, predict: DataFrame, scored: DataFrame, pa
 
 def aligned_alert_prediction(spark: SparkSession, ledger: DataFrame, alerts: DataFrame,
                              predict: DataFrame, output_path: str, features_path: str,
-                             trees: int = 500, bags: int = 10, seed: int = smp.SEED) -> DataFrame:
+                             trees: int = 500, bags: int = mdl.BAGS, seed: int = smp.SEED,
+                             learn_from: DataFrame | None = None) -> DataFrame:
     """Predict an alert label for every prediction-list row (default preset).
 
     Writes the account feature table to ``features_path`` and the result file
-    to ``output_path``; returns ``(acct, label)`` in list order.
+    to ``output_path``; returns ``(acct, label)`` in list order. ``learn_from``
+    limits the training accounts to those it holds.
     """
     features = sinks.materialize(spark, features_aligned(ledger, alerts, predict), features_path)
-    training = acc.label_accounts(acc.training_accounts(features, predict), alerts)
+    training = acc.label_accounts(_learnable(acc.training_accounts(features, predict), learn_from), alerts)
     training = sinks.materialize(spark, training.select("acct", *FEATURE_COLUMNS, "label"),
                                  work_path(spark, "training"))
     scoring = acc.scoring_accounts(features, predict)
     spec = mdl.balanced_forest_spec(len(FEATURE_COLUMNS), seed, trees, bags)
     result = tuned_classifier(training, scoring, FEATURE_COLUMNS, spec, seed=seed)
-    return _write_result(spark, predict, result.scored, output_path)
+    return write_result(spark, predict, result.scored, output_path)
 
 
 def basic_alert_prediction(spark: SparkSession, ledger: DataFrame, alerts: DataFrame,
-                           predict: DataFrame, output_path: str, seed: int = smp.SEED) -> DataFrame:
+                           predict: DataFrame, output_path: str, seed: int = smp.SEED,
+                           learn_from: DataFrame | None = None) -> DataFrame:
     """Eight amount features per (account, code), a default 100-tree forest,
     the likelier class; any bank code trains."""
     features = sinks.materialize(spark, features_basic(ledger), work_path(spark, "basic-features"))
-    training = acc.label_accounts(acc.training_accounts(features, predict, home_only=False), alerts)
+    training = acc.training_accounts(features, predict, home_only=False)
+    training = acc.label_accounts(_learnable(training, learn_from), alerts)
     scoring = acc.scoring_accounts(features, predict)
     cols = list(BASIC_FEATURE_COLUMNS)
     scored = mdl.fit_and_score(training, scoring, mdl.random_forest_spec(len(cols), seed), cols,
                                threshold=0.5, strict=True)
-    return _write_result(spark, predict, scored, output_path)
+    return write_result(spark, predict, scored, output_path)
 
 
 @dataclass
@@ -148,34 +156,46 @@ def importance_table(spark: SparkSession, model: mdl.ProbabilityModel, columns:
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
 
+def oversampled(spark: SparkSession, standardized: DataFrame, seed: int = smp.SEED) -> DataFrame:
+    """The standardized training rows with synthetic ones that balance the classes, written."""
+    balanced = smp.smote(standardized.select("acct", "label", "features"), seed=seed)
+    return sinks.materialize(spark, balanced, work_path(spark, "smote"))
+
+
 def rebalanced_weighted_forest(spark: SparkSession, train: DataFrame, score: DataFrame,
                                columns: list[str], seed: int = smp.SEED):
     """Standardize with training statistics, SMOTE the training rows, fit the
     class-weighted forest. Returns (model, scoring rows with vector)."""
     std_train, std_score = smp.standardize(train, score, columns)
-    balanced = smp.smote(std_train.select("acct", "label", "features"), seed=seed)
-    balanced = sinks.materialize(spark, balanced, work_path(spark, "smote"))
+    balanced = oversampled(spark, std_train, seed)
     model = mdl.fit(mdl.with_vector(balanced, array_col="features"),
                     mdl.weighted_forest_spec(len(columns), seed))
     return model, mdl.with_vector(std_score, array_col="features")
 
 
+def enhanced_inputs(spark: SparkSession, ledger: DataFrame, alerts: DataFrame, predict: DataFrame,
+                    learn_from: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The enhanced preset's labelled training rows, written, and the listed accounts' rows."""
+    cols = list(FEATURE_COLUMNS)
+    features = sinks.materialize(spark, sanitize_features(features_enhanced(ledger), cols),
+                                 work_path(spark, "enhanced-features"))
+    training = acc.label_accounts(_learnable(acc.training_accounts(features, predict), learn_from), alerts)
+    training = sinks.materialize(spark, training.select("acct", *cols, "label"),
+                                 work_path(spark, "enhanced-training"))
+    return training, acc.scoring_accounts(features, predict).select("acct", *cols)
+
+
 def enhanced_alert_prediction(spark: SparkSession, ledger: DataFrame, alerts: DataFrame,
                               predict: DataFrame, output_path: str, importances_path: str,
-                              seed: int = smp.SEED) -> EnhancedResult:
+                              seed: int = smp.SEED, learn_from: DataFrame | None = None) -> EnhancedResult:
     """44 features per (account, code), standardization, SMOTE, a weighted
     300-tree forest, label 1 at probability 0.2 or more. Writes the result file
     and the table of the most important features."""
     cols = list(FEATURE_COLUMNS)
-    features = sinks.materialize(spark, sanitize_features(features_enhanced(ledger), cols),
-                                 work_path(spark, "enhanced-features"))
-    training = acc.label_accounts(acc.training_accounts(features, predict), alerts)
-    training = sinks.materialize(spark, training.select("acct", *cols, "label"),
-                                 work_path(spark, "enhanced-training"))
-    scoring = acc.scoring_accounts(features, predict).select("acct", *cols)
+    training, scoring = enhanced_inputs(spark, ledger, alerts, predict, learn_from)
     model, score_rows = rebalanced_weighted_forest(spark, training, scoring, cols, seed)
     scored = model.score(score_rows).select(
         "acct", (F.col("probability") >= ENHANCED_THRESHOLD).cast("int").alias("label"))
     importances = sinks.materialize(spark, importance_table(spark, model, cols), importances_path)
-    return EnhancedResult(_write_result(spark, predict, scored, output_path), importances.orderBy("rank"))
+    return EnhancedResult(write_result(spark, predict, scored, output_path), importances.orderBy("rank"))
 
