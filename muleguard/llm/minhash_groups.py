@@ -43,7 +43,7 @@ _SHIFT = _draw.integers(0, 1 << 32, MINIMA, dtype=np.uint32)
 _SPREAD = _draw.integers(0, 1 << 63, 1 + ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Minima that differ, by the exclusive or of two bytes of four minima each.
 _DIFFERENT = np.array([sum(x >> k & 3 > 0 for k in (0, 2, 4, 6)) for x in range(256)], np.uint8)
-SIGNATURE = "doc_id long, n_shingles long, set_id binary, bands array<long>, minima binary"
+SIGNATURE = "doc_id long, n_shingles long, set_id binary, bands array<long>, codes binary, minima binary"
 
 
 def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -64,10 +64,11 @@ def hash_minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def signature(shingles: np.ndarray) -> tuple[int, bytes, np.ndarray, bytes]:
-    """Size, identity, band keys and minima (two bits of each) of a set; nothing but the size if it is empty."""
+def signature(shingles: np.ndarray) -> tuple[int, bytes, np.ndarray, bytes, bytes]:
+    """Size, identity, band keys, their last 32 bits and minima (two bits of each) of a
+    set; nothing but the size if it is empty."""
     if not len(shingles):
-        return 0, b"", np.empty(0, np.int64), b""
+        return 0, b"", np.empty(0, np.int64), b"", b""
     identity = np.array([len(shingles), shingles.sum(), np.bitwise_xor.reduce(shingles * _SPREAD[0])], np.uint64)
     minima = hash_minima(shingles)
     keys = np.arange(BANDS, dtype=np.uint64)
@@ -75,13 +76,13 @@ def signature(shingles: np.ndarray) -> tuple[int, bytes, np.ndarray, bytes]:
         keys = mix(keys * _SPREAD[1 + row] + minima[row:BANDS * ROWS:ROWS])
     bits = (minima >> np.uint32(7)).astype(np.uint8) & 3
     packed = (bits.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
-    return len(shingles), identity.tobytes(), keys.view(np.int64), packed.tobytes()
+    return len(shingles), identity.tobytes(), keys.view(np.int64), keys.astype(np.uint32).tobytes(), packed.tobytes()
 
 
 def _signatures(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = [signature(s) for s in shingle_sets(frame.text.tolist())]
-        yield pd.DataFrame({"doc_id": frame.doc_id, **dict(zip(("n_shingles", "set_id", "bands", "minima"), zip(*rows)))})
+        yield pd.DataFrame({"doc_id": frame.doc_id, **dict(zip(("n_shingles", "set_id", "bands", "codes", "minima"), zip(*rows)))})
 
 
 def _matrix(minima: pd.Series) -> np.ndarray:
@@ -113,15 +114,20 @@ def _whole_bands(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame,
 
 
 def _apart(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of one band in different groups whose signatures agree often enough."""
+    """Pairs of one band in different groups whose signatures agree often enough. A pair
+    that shares several bands is found in the first of them only."""
     for frame, edges in _whole_bands(frames):
         ids, groups, minima = frame.doc_id.to_numpy(), frame.component.to_numpy(), _matrix(frame.minima)
+        own, within = frame.own.to_numpy(), frame.within.to_numpy()
+        codes = np.frombuffer(b"".join(frame.codes), np.uint32).reshape(-1, BANDS)
+        place = (codes == frame.band.to_numpy().astype(np.uint32)[:, None]).argmax(1)
         found = [np.empty((0, 3), np.int64)]
         for start, end in zip(edges[:-1], edges[1:]):
             for i in range(start + 1, end):
-                others = start + np.flatnonzero(groups[start:i] != groups[i])
+                others = start + np.flatnonzero((groups[start:i] != groups[i]) & (within[i] | (own[start:i] != own[i])))
                 agree = _agreement(minima[others], minima[i])
                 near = np.flatnonzero(agree >= LEAST_AGREEING)
+                near = near[(codes[others[near]] == codes[i]).argmax(1) == place[i]]
                 if len(near):
                     partners = ids[others[near]]
                     found.append(np.stack([np.maximum(partners, ids[i]), np.minimum(partners, ids[i]), agree[near]], 1))
@@ -171,7 +177,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(docs.mapInPandas(_signatures, SIGNATURE), "signatures")
     classes = stored(signed.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("minima").alias("minima")), "shingle-classes")
+        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("codes").alias("codes"), F.first("minima").alias("minima")), "shingle-classes")
     banded = classes.select("doc_id", F.explode("bands").alias("band"))
     shared = stored(banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
                     .where("size > 1"), "shared-bands")
@@ -184,14 +190,17 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     links = stored(_confirm(pairs, docs), "links")
     groups = components(links)
 
-    # Texts of one band that are still in different groups, the likeliest partner first. Block i of a crowded band meets every block j in part (i, j).
+    # Texts of one band that are still in different groups, the likeliest partner first. Block i of a crowded band meets every block j in part (i, j),
+    # and itself in part (i, i).
     placed = stored(_in_groups(members, groups, "doc_id"), "placed-members")
     split = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     parts = F.transform(F.sequence(F.lit(0), blocks - 1), lambda j: F.least(own, j) * blocks + F.greatest(own, j))
-    apart = (placed.join(split.select("band"), "band").withColumn("part", F.explode(parts))
-             .join(classes.select("doc_id", "minima"), "doc_id").select("band", "part", "doc_id", "component", "minima"))
+    apart = (placed.join(split.select("band"), "band").select("*", own.alias("own"), F.explode(parts).alias("part"))
+             .withColumn("within", F.col("part") == F.col("own") * (blocks + 1))
+             .join(classes.select("doc_id", "codes", "minima"), "doc_id")
+             .select("band", "part", "own", "within", "doc_id", "component", "codes", "minima"))
     apart = apart.repartition("band", "part").sortWithinPartitions("band", "part")
     pairs = stored(apart.mapInPandas(_apart, "a long, b long, agree int").distinct(), "pairs")
     for choose in (_best, lambda rest: rest):

@@ -75,7 +75,9 @@ def test_search_of_empty_tables_finds_nothing(spark):
     assert lexical_search.best_documents(item.toDF("doc_id", "text"), item.limit(0)).count() == 0
 
 
-def test_minhash_groups_match_brute_force(spark):
+@pytest.mark.parametrize("block", [3, minhash_groups.BLOCK])
+def test_minhash_groups_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(minhash_groups, "BLOCK", block)
     texts = dict(odd_texts()) | {907: "One TWO", 908: "w1 " * 20_000}
     for group in range(12):
         base = prose(100 + group, 60 + 10 * group)
