@@ -77,12 +77,47 @@ def test_leaks_are_found_after_edits_and_only_there(spark, docs):
     item = words(7, 40)
     edited = item[:9] + item[10:20] + ["new"] + item[20:]
     held = spark.createDataFrame([(1, " ".join(words(8, 90) + edited + words(9, 90))), (2, " ".join(words(10, 300))), (3, None)], "doc_id long, text string")
-    bench = spark.createDataFrame([(5, " ".join(item)), (6, None), (None, "x"), (7, "too short")], "item_id long, text string")
+    bench = spark.createDataFrame([(5, " ".join(item)), (6, None), (None, "x"), (7, "not there")], "item_id long, text string")
     found = {r.doc_id: [(x.item_id, x.edits) for x in r.leaks] for r in edit_leaks.find_leaks(held, bench).collect()}
     assert found == {1: [(5, 2)], 2: [], 3: []}
     assert edit_leaks.remove_leaked(docs, bench.limit(0)).count() == docs.count()
 
 
+def test_leaks_are_found_whatever_the_length_of_the_item():
+    pick = random.Random(12)
+    for size in (1, 3, 7, 8, 10, 15, 20, 40):
+        items = [words(1000 * size + i, size) for i in range(200)]
+        items = [[w + "z" for w in item] for item in items]  # words that the texts around them never hold
+        finder = edit_leaks.LeakFinder(list(range(200)), [" ".join(i) for i in items])
+        for edits, least in ((0, 1.0), (edit_leaks.allowed_edits(size), 0.9)):
+            held = []
+            for item in items:
+                changed = list(item)
+                for place in sorted(pick.sample(range(size), edits), reverse=True):
+                    changed[place:place + pick.randrange(2)] = ["new"] * pick.randrange(2)
+                held.append(" ".join(words(size, 30) + changed + words(size + 1, 30)))
+            found = [dict(leaks).get(i) for i, leaks in enumerate(finder.search(held))]
+            assert sum(n is not None and n <= edits for n in found) >= least * 200, (size, edits)
+
+
+def test_the_closest_copy_counts_and_texts_do_not_run_together():
+    item = words(7, 20)
+    edited = item[:5] + ["new"] + item[6:12] + ["new"] + item[13:]
+    finder = edit_leaks.LeakFinder([1, 2], [" ".join(item), "alpha beta gamma"])
+    both = " ".join(edited + words(8, 50) + item)
+    assert finder.search([both, "x alpha beta", "gamma y", None, "", "Alpha\nbeta gamma"]) == [[(1, 0)], [], [], [], [], [(2, 0)]]
+    assert edit_leaks.LeakFinder([], []).search([both]) == [[]]
+
+
+def test_a_benchmark_in_several_passes_gives_the_same_leaks(spark, docs, monkeypatch):
+    bench = docs.select(F.col("doc_id").alias("item_id"), F.substring("text", 20, 200).alias("text"))
+    rows = docs.withColumnsRenamed({"measures": "found", "spans": "content_key"})
+    once = sorted(edit_leaks.find_leaks(rows, bench).collect(), key=str)
+    monkeypatch.setattr(edit_leaks, "ITEM_CHARACTERS", 600)
+    assert sorted(edit_leaks.find_leaks(rows, bench).collect(), key=str) == once
+    assert sum(bool(r.leaks) for r in once) > 5
+
+
 def test_edit_distance_matches_the_full_table():
     pick = random.Random(3)
     for _ in range(300):
