@@ -13,7 +13,9 @@ MOST_LABELS = 2_000
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELS) -> SubwordClassifier:
-    """Fits (doc_id, text) to (doc_id, quality); null texts count as empty, rows without label are left out."""
+    """Fits (doc_id, text) to (doc_id, quality); null texts count as empty, rows without label are left out.
+
+    Without labels every text scores next to 0; an empty table gives an empty result."""
     rows = training_rows(docs, labels, "quality", most)
     return SubwordClassifier(pairs=True, steps=8_000).fit(rows.text.tolist(), rows.label.tolist())
 

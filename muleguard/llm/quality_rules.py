@@ -2,9 +2,11 @@
 
 Each text is measured once. The distribution of every measure is kept as a
 histogram of fixed bins per language and source: such sketches merge by adding
-counts, so the sketch of a language is the sum of those of its sources. A
-document is rejected when a measure lies far above what is usual among the
-documents of its language and source. Everything is DataFrame functions.
+counts, so the sketch of a language is the sum of those of its sources. Each
+source also gets its language's sketch, with the weight of a fixed number of
+documents: it decides where the source has few documents, and fades as they grow
+in number. A document is rejected when a measure lies far above what is usual
+among the documents of its language and source. Everything is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -22,10 +24,12 @@ SLACK = {"symbols": 0.04, "marks": 0.04, "capitals": 0.25, "dup_lines": 0.5, "re
 #: A cutoff is this many times as far above the median as the upper quartile is.
 SPREAD = 6.0
 #: Greatest distance above the median, for where poor texts are so many that the upper quartile is one of them.
-FARTHEST = {"symbols": 0.1, "marks": 0.1, "capitals": 0.4, "dup_lines": 0.5, "repeats": 0.3}
+FARTHEST = {"symbols": 0.1, "marks": 0.1, "capitals": 0.4, "dup_lines": 0.7, "repeats": 0.45}
 BINS = 200
-#: Groups with fewer documents take the cutoffs of their language.
-MIN_GROUP = 100
+#: The sketch of a language counts as much as this many documents of each of its sources.
+PRIOR = 100
+#: Parts that the documents of one language and source are dealt to when they meet their cutoffs.
+PARTS = 32
 
 
 def measure_texts(df: DataFrame, text: str = "text", into: str = "measures") -> DataFrame:
@@ -90,19 +94,28 @@ def sketch_measures(measured: DataFrame, m: str, lang: str, source: str) -> Data
             .groupBy("lang_key", "source_key", "x.measure", "x.bin").agg(F.count("*").alias("n")))
 
 
-def cutoffs(sketches: DataFrame, *keys: str) -> DataFrame:
-    """One row per group: its number of documents and the cutoff of each measure."""
+def blend_sketches(sketches: DataFrame) -> DataFrame:
+    """The sketch of each source with that of its language, in thousandths of a document."""
+    language = sketches.groupBy("lang_key", "measure", "bin").agg(F.sum("n").alias("n"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("lang_key", "measure"))
+    language = language.withColumn("n", F.round(1000 * PRIOR * share).cast("long"))
+    prior = sketches.select("lang_key", "source_key").distinct().join(language, "lang_key")
+    return sketches.withColumn("n", 1000 * F.col("n")).unionByName(prior)
+
+
+def cutoffs(sketches: DataFrame) -> DataFrame:
+    """The cutoff of each measure, as one map per language and source."""
+    keys = ("lang_key", "source_key")
     merged = sketches.groupBy(*keys, "measure", "bin").agg(F.sum("n").alias("n"))
     group = Window.partitionBy(*keys, "measure")
     ranked = merged.withColumns({"upto": F.sum("n").over(group.orderBy("bin")), "all": F.sum("n").over(group)})
     at = lambda q: F.min(F.when(F.col("upto") >= q * F.col("all"), F.col("bin"))) / F.lit(float(BINS))
-    found = ranked.groupBy(*keys, "measure").agg(
-        F.max("all").alias("docs"), at(0.5).alias("middle"), at(0.75).alias("upper"))
+    found = ranked.groupBy(*keys, "measure").agg(at(0.5).alias("middle"), at(0.75).alias("upper"))
     of_measure = lambda known: F.create_map(*[F.lit(x) for kv in known.items() for x in kv])[F.col("measure")]
     limit = F.col("middle") + F.least(
         of_measure(FARTHEST), F.greatest(of_measure(SLACK), SPREAD * (F.col("upper") - F.col("middle"))))
     return found.groupBy(*keys).agg(
-        F.max("docs").alias("docs"), F.map_from_entries(F.collect_list(F.struct("measure", limit))).alias("limits"))
+        F.map_from_entries(F.collect_list(F.struct("measure", limit))).alias("limits"))
 
 
 def judge(measured: DataFrame, m: str = "measures", lang: str = "lang", source: str = "source",
@@ -110,16 +123,14 @@ def judge(measured: DataFrame, m: str = "measures", lang: str = "lang", source:
     """Adds the verdict as boolean column ``into``; ``measured`` should be a stored table,
     since it is read once for the cutoffs and once for the verdicts."""
     sketches = stored(sketch_measures(measured, m, lang, source), "quality-sketches")
-    wide = cutoffs(sketches, "lang_key").withColumnRenamed("limits", "lang_limits").drop("docs")
-    narrow = cutoffs(sketches, "lang_key", "source_key")
-    table = (narrow.join(wide, "lang_key", "left").select(
-        "lang_key", "source_key",
-        F.when(F.col("docs") >= MIN_GROUP, F.col("limits")).otherwise(F.col("lang_limits")).alias("limits")))
-    lk, sk, lim = (fresh_name(measured, n) for n in ("lang_key", "source_key", "limits"))
+    lk, sk, part, lim = (fresh_name(measured, n) for n in ("lang_key", "source_key", "part", "limits"))
+    table = cutoffs(blend_sketches(sketches)).select(
+        F.col("lang_key").alias(lk), F.col("source_key").alias(sk), F.col("limits").alias(lim),
+        F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias(part))
     keys = _group_keys(lang, source)
-    joined = measured.withColumns({lk: keys[0], sk: keys[1]}).join(
-        table.toDF("cut_lang", "cut_source", "cut_limits").withColumnRenamed("cut_limits", lim),
-        (F.col(lk) == F.col("cut_lang")) & (F.col(sk) == F.col("cut_source")), "left")
+    # A source may hold most documents: its rows are dealt out in turn.
+    dealt = measured.withColumns({lk: keys[0], sk: keys[1], part: (F.monotonically_increasing_id() % PARTS).cast("int")})
+    joined = dealt.join(table, [lk, sk, part], "left")
     usual = F.lit(True)
     for k, v in _shares(m).items():
         usual = usual & F.coalesce(v <= F.col(lim)[k], F.lit(True))
@@ -130,7 +141,8 @@ def quality_filter(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns and no others.
 
     Null or empty texts have no words and are rejected; repeated rows are
-    judged alike; a null language or source forms a group of its own.
+    judged alike; a null language or source forms a group of its own; an empty
+    table gives an empty result.
     """
     m = fresh_name(docs, "measures")
     measured = stored(measure_texts(docs, into=m), "quality-measured")

@@ -139,11 +139,11 @@ def cut_repeats(docs: DataFrame, into: str = "cut") -> DataFrame:
     sent = named.mapInPandas(_send, "bucket long, run long, low long, high long, packed binary")
     found = sent.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(_sort_buckets, REPEATS)
     places = named.mapInPandas(_places, "doc_id long, start long, bucket long, run long")
+    owner, ranges = fresh_name(docs, "owner"), fresh_name(docs, "ranges")
     cuts = (places.join(found, ["bucket", "run"]).where("owner < doc_id")
-            .groupBy(F.col("doc_id").alias("cut_doc")).agg(F.collect_set(F.struct(
-                (F.col("start") + F.col("first")).alias("a"), (F.col("start") + F.col("last") + WINDOW).alias("b"))).alias("cut_ranges")))
-    ranges = fresh_name(docs, "ranges")
-    joined = docs.join(cuts.withColumnRenamed("cut_ranges", ranges), docs.doc_id == F.col("cut_doc"), "left")
+            .groupBy(F.col("doc_id").alias(owner)).agg(F.collect_set(F.struct(
+                (F.col("start") + F.col("first")).alias("a"), (F.col("start") + F.col("last") + WINDOW).alias("b"))).alias(ranges)))
+    joined = docs.join(cuts, F.col("doc_id") == F.col(owner), "left")
     cut = F.pandas_udf(_cut, "text string, n_words long, n_removed long")
     return joined.select(*docs.columns, cut("text", ranges).alias(into))
 

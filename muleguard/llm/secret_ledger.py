@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from muleguard.llm.tables import fresh_name, read_table
@@ -49,6 +49,8 @@ RULES = BASE_RULES + EXTRA_RULES
 
 LEDGER_SCHEMA = "blob binary, rules array<string>, spans array<struct<start: int, rank: int, end: int, rule: string>>"
 REPLACEMENT = "[REMOVED]"
+#: Findings replaced in one stretch of a text.
+TOGETHER = 256
 
 
 def content_key(text: Column) -> Column:
@@ -56,22 +58,17 @@ def content_key(text: Column) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
-def _spans(text: str, rule: Rule, rank: int) -> Column:
-    """The rule's spans. The text between matches and the matches alternate, so
-    their lengths give the positions."""
+def _matches(text: str, rule: Rule, rank: int) -> Column:
+    """The rule's matches in order, each with the length of the text since the one
+    before; the text between matches and the matches alternate."""
     q = lambda s: "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
     found = F.expr(f"""
-        aggregate(
-            arrays_zip(split({text}, {q(rule.pattern)}, -1),
+        transform(
+            arrays_zip(slice(split({text}, {q(rule.pattern)}, -1), 1, size(regexp_extract_all({text}, {q(rule.pattern)}, 0))),
                        regexp_extract_all({text}, {q(rule.pattern)}, 0),
                        regexp_extract_all({text}, {q(rule.pattern)}, {rule.group})),
-            named_struct('at', 0, 'spans', CAST(array() AS array<struct<start: int, rank: int, end: int, rule: string>>)),
-            (s, x) -> named_struct(
-                'at', s.at + length(x.`0`) + coalesce(length(x.`1`), 0),
-                'spans', CASE WHEN length(x.`2`) >= {rule.least} THEN array_append(s.spans, named_struct(
-                    'start', s.at + length(x.`0`), 'rank', {rank},
-                    'end', s.at + length(x.`0`) + length(x.`1`), 'rule', {q(rule.key)})) ELSE s.spans END),
-            s -> s.spans)""")
+            (x, i) -> named_struct('rank', {rank}, 'i', i, 'gap', length(x.`0`), 'size', length(x.`1`),
+                                   'counts', length(x.`2`) >= {rule.least}, 'rule', {q(rule.key)}))""")
     # Runs of one character class match as a whole, so a length bound finds the same matches sooner.
     hint = rule.pattern[:-1] + f"{{{rule.least},}}" if rule.kind == "hex" else rule.pattern
     return F.when(F.col(text).rlike(hint), found).otherwise(F.array())
@@ -100,9 +97,15 @@ def scan_unseen(texts: DataFrame, ledger_path: str, text: str = "text", rules: t
         seen = ledger.select("blob", F.explode("rules").alias("rule")).groupBy("blob").agg(F.collect_set("rule").alias("seen"))
         todo = F.array_except(keys, F.coalesce(F.col("seen"), F.array().cast("array<string>")))
         blobs = blobs.join(seen, "blob", "left").withColumn("todo", todo).where(F.size("todo") > 0)
-    each = [F.when(F.array_contains("todo", r.key), _spans("content", r, i)).otherwise(F.array())
+    each = [F.when(F.array_contains("todo", r.key), _matches("content", r, i)).otherwise(F.array())
             for i, r in enumerate(rules)]
-    blobs.select("blob", F.col("todo").alias("rules"), F.sort_array(F.concat(*each)).alias("spans")).write.mode("append").parquet(ledger_path)
+    # A match ends where the lengths up to it add up to. The rows lie together by blob already, so this moves nothing.
+    upto = Window.partitionBy("blob", "x.rank").orderBy("x.i").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("x.gap") + F.col("x.size")).over(upto).cast("int")
+    span = F.struct((F.col("end") - F.col("x.size")).alias("start"), "x.rank", "end", "x.rule")
+    (blobs.select("blob", F.col("todo").alias("rules"), F.explode_outer(F.concat(*each)).alias("x")).withColumn("end", end)
+     .groupBy("blob").agg(F.first("rules").alias("rules"), F.sort_array(F.collect_list(F.when(F.col("x.counts"), span))).alias("spans"))
+     .write.mode("append").parquet(ledger_path))
 
 
 def with_findings(rows: DataFrame, ledger_path: str, text: str = "text", into: str = "spans",
@@ -111,29 +114,44 @@ def with_findings(rows: DataFrame, ledger_path: str, text: str = "text", into: s
     ledger = rows.sparkSession.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
     current = F.filter("spans", lambda s: s["rule"].isin([r.key for r in rules]))
     found = (ledger.where(F.size("spans") > 0).withColumn("spans", current)
-             .groupBy("blob").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("found")))
-    key = fresh_name(rows, "content_key")
-    joined = rows.withColumn(key, content_key(F.col(text))).join(
-        found.toDF("ledger_blob", "ledger_found"), F.col(key) == F.col("ledger_blob"), "left")
-    return joined.select(*rows.columns, F.coalesce(F.col("ledger_found"), F.array()).alias(into))
+             .groupBy("blob").agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("found"))
+             # What two scans found alike stands side by side.
+             .withColumn("found", F.filter("found", lambda x, i: ~x.eqNullSafe(F.get("found", i - 1)))))
+    key, held = fresh_name(rows, "content_key"), fresh_name(rows, "found")
+    joined = rows.withColumn(key, content_key(F.col(text))).join(found.toDF(key, held), key, "left")
+    return joined.select(*rows.columns, F.coalesce(F.col(held), F.array()).alias(into))
 
 
 def redact(text: str, spans: str) -> Column:
-    """The text with each found span, or run of overlapping spans, replaced."""
+    """The text with each found span, or run of overlapping spans, replaced.
+
+    Spans are taken ``TOGETHER`` at a time, each such part with its own stretch of
+    the text, so that a position is never sought from the start of a long text.
+    """
     return F.expr(f"""
-        aggregate({spans}, named_struct('at', 0, 'out', ''),
-            (s, x) -> named_struct(
-                'at', greatest(s.at, x.end),
-                'out', CASE WHEN x.start >= s.at
-                    THEN concat(s.out, substring({text}, s.at + 1, x.start - s.at), '{REPLACEMENT}') ELSE s.out END),
-            s -> concat(s.out, substring({text}, s.at + 1, length({text}))))""")
+        concat(
+            array_join(transform(
+                transform(sequence(0, (size({spans}) - 1) div {TOGETHER}), c -> named_struct(
+                    'at', coalesce(array_max(slice({spans}.end, 1, int(c * {TOGETHER}))), 0),
+                    'upto', array_max(slice({spans}.end, 1, int((c + 1) * {TOGETHER}))),
+                    'spans', slice({spans}, int(c * {TOGETHER} + 1), {TOGETHER}))),
+                p -> aggregate(p.spans,
+                    named_struct('at', p.at, 'out', '', 'text', substring({text}, p.at + 1, p.upto - p.at)),
+                    (s, x) -> named_struct(
+                        'at', greatest(s.at, x.end),
+                        'out', CASE WHEN x.start >= s.at
+                            THEN concat(s.out, substring(s.text, s.at - p.at + 1, x.start - s.at), '{REPLACEMENT}') ELSE s.out END,
+                        'text', s.text),
+                    s -> s.out)), ''),
+            substring({text}, array_max({spans}.end) + 1, length({text})))""")
 
 
 def remove_secrets(docs: DataFrame, ledger_path: str | None = None) -> DataFrame:
     """Replaces credentials in the column ``text``; all rows and columns stay.
 
     ``n_chars``, where present, follows the new text. Null and empty texts and
-    texts without findings stay as they are; repeated rows change alike.
+    texts without findings stay as they are; repeated rows change alike; an empty
+    table gives an empty result.
     """
     path = ledger_path or work_path(docs.sparkSession, "secret-ledger")
     scan_unseen(docs, path)

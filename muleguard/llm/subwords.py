@@ -121,7 +121,14 @@ class SubwordClassifier:
         return np.concatenate(out) if out else np.empty((0, self.classes))
 
     def fit(self, texts: Sequence[str | None], labels: Sequence[int]) -> SubwordClassifier:
-        """Each step moves the vectors of one text, or of its likeliest passage, and the layer."""
+        """Each step moves the vectors of one text, or of its likeliest passage, and the layer.
+
+        Without any example nothing speaks for a class other than 0, and every text is in that.
+        """
+        if not len(texts):
+            self.table = np.zeros((self.classes - 1, 1 << BITS), np.float32)
+            self.bias = np.full(self.classes - 1, -30.0)
+            return self
         random = np.random.default_rng(self.seed)
         bags = [self._bags(t) for t in texts]
         numbers = np.concatenate([b[0] for b in bags])

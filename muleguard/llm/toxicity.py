@@ -18,7 +18,9 @@ PASSAGE_WORDS = 8
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELS) -> SubwordClassifier:
-    """Fits (doc_id, text) to (doc_id, toxic); null texts count as empty, rows without label are left out."""
+    """Fits (doc_id, text) to (doc_id, toxic); null texts count as empty, rows without label are left out.
+
+    Without labels every text scores next to 0; an empty table gives an empty result."""
     rows = training_rows(docs, labels, "toxic", most)
     model = SubwordClassifier(passage=PASSAGE_WORDS, fold=True, steps=40_000, rate=2.0)
     return model.fit(rows.text.tolist(), rows.label.tolist())

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from muleguard.llm import chat_format, edit_leaks, mixing, ngram_join, quality_rules, repeated_passages, secret_ledger
+from muleguard.llm import chat_format, edit_leaks, mixing, ngram_join, quality_model, quality_rules, repeated_passages, secret_ledger, toxicity
 from muleguard.llm.main_text import main_text, smallest_cut
 from muleguard.llm.subwords import SubwordClassifier
 from muleguard.session import work_path
@@ -148,6 +149,59 @@ def test_secrets_are_scanned_once_and_removed_everywhere(spark):
     assert clean == {1: (want, len(want)), 2: (want, len(want)), 3: (None, 0), 4: ("", 0)}
 
 
+def test_a_text_full_of_secrets_is_cleaned_in_reasonable_time(spark):
+    parts = [f"é{i} token={i:06d}x " for i in range(50_000)]  # made up
+    rows = spark.createDataFrame([(1, "".join(parts), "a", "b", "c")], "doc_id long, text string, found string, content_key string, blob string")
+    began = time.monotonic()
+    clean = secret_ledger.remove_secrets(rows).first()
+    assert time.monotonic() - began < 30
+    assert clean.text == "".join(f"é{i} {secret_ledger.REPLACEMENT} " for i in range(50_000))
+    assert (clean.found, clean.content_key, clean.blob) == ("a", "b", "c")
+
+
+def test_overlapping_findings_are_replaced_as_one(spark, monkeypatch):
+    text = "0123456789" * 3
+    spans = [(2, 9), (3, 5), (4, 12), (12, 14), (20, 22), (21, 30)]  # made up
+    want = f"01{secret_ledger.REPLACEMENT}{secret_ledger.REPLACEMENT}456789{secret_ledger.REPLACEMENT}"
+    rows = spark.createDataFrame([(text, spans)], "text string, spans array<struct<start: int, end: int>>")
+    for together in (1, 2, 4, 256):
+        monkeypatch.setattr(secret_ledger, "TOGETHER", together)
+        assert rows.select(secret_ledger.redact("text", "spans")).first()[0] == want
+
+
+def test_columns_named_like_helper_columns_do_no_harm(spark):
+    names = ["lang_key", "source_key", "part", "limits", "cut_lang", "owner", "ranges", "cut_doc", "ledger_blob", "domains", "rate", "leaks"]
+    good = spark.createDataFrame([(i, " ".join(words(i, 90)), "en", "s") for i in range(4)], "doc_id long, text string, lang string, source string")
+    docs = good.select("*", *[F.lit("x").alias(n) for n in names])
+    bench = spark.createDataFrame([(1, "not there")], "item_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    for stage in (quality_rules.quality_filter, ngram_join.keep_one_of_each, lambda d: edit_leaks.remove_leaked(d, bench),
+                  secret_ledger.remove_secrets, lambda d: mixing.mix(d, labels).drop("rate_"),
+                  lambda d: repeated_passages.cut_repeats(d).drop("cut")):
+        assert sorted(stage(docs).collect()) == sorted(docs.collect())
+        assert stage(docs.limit(0)).count() == 0
+
+
+def test_a_source_gets_its_own_cutoffs_gradually(spark):
+    marked = lambda i: " ".join(w + "!" * (k % 4 == 0) for k, w in enumerate(words(i, 90)))
+    rows = [(i, " ".join(words(i, 90)), "en", "plain") for i in range(300)]
+    found = []
+    for size in (99, 100, 101):
+        more = [(1000 + i, marked(i), "en", "marked") for i in range(size)]
+        docs = spark.createDataFrame(rows + more, "doc_id long, text string, lang string, source string")
+        sketches = quality_rules.sketch_measures(quality_rules.measure_texts(docs), "measures", "lang", "source")
+        cut = quality_rules.cutoffs(quality_rules.blend_sketches(sketches)).where("source_key LIKE '%marked%'").first()
+        found.append(cut.limits["marks"])
+    assert max(found) - min(found) <= 2 / quality_rules.BINS
+
+
+def test_without_labels_every_text_gets_one_score(spark):
+    docs = spark.createDataFrame([(1, "a text"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    for model in (quality_model.train_quality(docs, labels), toxicity.train_toxicity(docs, labels)):
+        assert model.score(["a text", None, ""])[:, 1].max() < 1e-9
+
+
 def test_measures_match_brute_force_and_junk_goes(spark, docs, texts):
     for r in quality_rules.measure_texts(docs, into="m").where("doc_id IS NOT NULL").collect():
         t = texts[r.doc_id] or ""
@@ -224,6 +278,11 @@ def test_rates_reach_the_targets(spark):
     assert np.allclose(totals / totals.sum(), [0.9, 0.05, 0.05], atol=0.01)
 
 
+def test_rates_are_1_where_no_text_is_ordinary(spark):
+    known = spark.createDataFrame([((10, [0.1, 0.9, 0.0]),), ((0, [1.0, 0.0, 0.0]),)], "domains struct<tokens: long, shares: array<double>>")
+    assert [r[0] for r in known.select(mixing.fit_rates(known)).collect()] == [1.0, 1.0]
+
+
 def test_no_ordinary_text_is_dropped_where_the_domains_overlap(spark):
     toxic = [0.02 + 0.001 * (i % 80) for i in range(400)]  # far more in sum than the target allows
     rows = [(10, [0.999 - t, 0.001, t]) for t in toxic] + [(10, [0.1, 0.001, 0.899])] * 40
