@@ -34,7 +34,7 @@ def texts_without_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 
 def mixed_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    return mix(docs, read_table(spark, base_dir, "labels"))
+    return mix(docs, read_table(spark, base_dir, "labels"), examples=read_table(spark, base_dir, "documents"))
 
 
 STAGES = [
