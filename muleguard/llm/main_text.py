@@ -1,8 +1,9 @@
 """The main text of web pages, by a minimum cut between text and boilerplate.
 
-A page is a row of text blocks. What a block's tags, class names, length and
-links say becomes the cost of calling it content or boilerplate: the capacities
-of its edges to the source and to the sink. Neighbouring blocks, and blocks
+A page is a row of text blocks. A classifier reads a block's tags, class names,
+length and links; what it says becomes the cost of calling the block content or
+boilerplate: the capacities of its edges to the source and to the sink. It is
+fitted on pages that mark their article as such. Neighbouring blocks, and blocks
 under one parent, are tied by edges whose capacity falls with their distance in
 the page's tree. The maximum flow cuts the cheapest set of edges, so a short
 paragraph between long ones stays with them.
@@ -13,9 +14,10 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import defaultdict, deque
+from collections import defaultdict
 from dataclasses import dataclass, field
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an unclosed element of the same kind ends at.
 SELF_ENDING = set("p li dt dd tr td th option".split())
+ARTICLE = {"article", "main"}
 PAGE_PARTS = set("nav header footer aside form menu dialog button fieldset".split())
 #: Words in class, id and role that mark boilerplate, and those that mark content.
 NOISE = set("ad ads advert adverts advertisement advertising sponsored sponsor promo promotion banner nav navbar "
@@ -49,8 +52,15 @@ TOKEN = re.compile(
 ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in RAW}
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
-#: Evidence, in units of log odds for boilerplate.
+#: What the elements around a block say of it, in units of log odds for boilerplate.
 IN_PART, IN_ARTICLE, IN_CONTENT = 6.0, -4.0, -2.0
+#: Log odds for boilerplate of: any block, every ten words up to thirty, being all link,
+#: standing in a part marked as boilerplate, and in one marked as content. The fit starts from these.
+WEIGHTS = (1.0, -1.0, 3.0, IN_PART, IN_CONTENT)
+#: Marked pages that the classifier is fitted on, and the longest ones used for it, in characters.
+MOST_PAGES, LONGEST_EXAMPLE = 400, 500_000
+#: The starting weights count as much as so many blocks.
+TRUST = 20.0
 #: Capacity between neighbouring blocks under one parent; it halves with every step apart in the tree.
 TIE = 1.0
 
@@ -64,7 +74,7 @@ class Block:
 
     @property
     def text(self) -> str:
-        return " ".join(html.unescape("".join(self.pieces)).split())
+        return " ".join("".join(self.pieces).split())
 
 
 def _evidence(before: float, tag: str, attributes: str) -> float:
@@ -77,17 +87,21 @@ def _evidence(before: float, tag: str, attributes: str) -> float:
         return IN_PART
     if tag in PAGE_PARTS and not (tag == "header" and before < 0):
         return IN_PART
-    if tag in ("article", "main"):
+    if tag in ARTICLE:
         return IN_ARTICLE
     return min(before, IN_CONTENT) if words & CONTENT and before <= 0 else before
 
 
-def blocks_of(page: str) -> list[Block]:
-    """The page's text blocks in page order; unclosed and stray tags are tolerated."""
+def blocks_of(page: str, articles: bool = True) -> list[Block]:
+    """The page's text blocks in page order; unclosed and stray tags are tolerated.
+
+    Without ``articles``, elements that mark the article say nothing.
+    """
     stack, blocks, now, elements, links = [("", 0, 0.0)], [], None, 0, 0
 
     def add(text: str) -> None:
         nonlocal now
+        text = html.unescape(text)
         if now is None:
             if not text.strip():
                 return
@@ -127,7 +141,8 @@ def blocks_of(page: str) -> list[Block]:
                 while stack[-1][0] in INLINE or stack[-1][0] == "p" or stack[-1][0] == tag and tag in SELF_ENDING:
                     links -= stack.pop()[0] == "a"
             elements += 1
-            stack.append((tag, elements, _evidence(stack[-1][2], tag, found["attributes"])))
+            said = _evidence(stack[-1][2], tag if articles or tag not in ARTICLE else "div", found["attributes"])
+            stack.append((tag, elements, said))
             links += tag == "a"
     if at < len(page):
         add(page[at:])
@@ -136,45 +151,91 @@ def blocks_of(page: str) -> list[Block]:
 
 def smallest_cut(costs: list[tuple[float, float]], ties: dict[tuple[int, int], float]) -> list[bool]:
     """Which nodes stay with the source. ``costs`` are each node's capacities from
-    the source and to the sink, ``ties`` those between two nodes, both ways."""
-    supply = [max(a - b, 0.0) for a, b in costs]  # the smaller of the two flows through at once
-    demand = [max(b - a, 0.0) for a, b in costs]
-    rest = defaultdict(dict)
+    the source and to the sink, ``ties`` those between two nodes, both ways.
+
+    All shortest paths with room are filled together before longer ones are sought.
+    """
+    source, sink = len(costs), len(costs) + 1
+    edges, ends, room = [[] for _ in range(len(costs) + 2)], [], []  # edge e ^ 1 is edge e turned round
+
+    def connect(a: int, b: int, there: float, back: float) -> None:
+        edges[a].append(len(ends))
+        edges[b].append(len(ends) + 1)
+        ends.extend((b, a))
+        room.extend((there, back))
+
+    for i, (a, b) in enumerate(costs):  # the smaller of the two flows through at once
+        connect(*((source, i) if a > b else (i, sink)), abs(a - b), 0.0)
     for (i, j), capacity in ties.items():
-        rest[i][j] = rest[i].get(j, 0.0) + capacity
-        rest[j][i] = rest[j].get(i, 0.0) + capacity
+        connect(i, j, capacity, capacity)
     while True:
-        came = {i: None for i, s in enumerate(supply) if s > 1e-9}
-        queue, end = deque(came), None
-        while queue and end is None:
-            i = queue.popleft()
-            for j, capacity in rest[i].items():
-                if capacity > 1e-9 and j not in came:
-                    came[j] = i
-                    if demand[j] > 1e-9:
-                        end = j
-                        break
-                    queue.append(j)
-        if end is None:
-            return [i in came for i in range(len(costs))]
-        path = [end]
-        while came[path[-1]] is not None:
-            path.append(came[path[-1]])
-        flow = min(supply[path[-1]], demand[end], *(rest[a][b] for b, a in zip(path, path[1:])))
-        supply[path[-1]] -= flow
-        demand[end] -= flow
-        for b, a in zip(path, path[1:]):
-            rest[a][b] -= flow
-            rest[b][a] += flow
-
-
-def main_text(page: str | None) -> str:
-    """The content blocks of a page, joined by one space; null and empty pages have none."""
+        steps, reached = {source: 0}, [source]
+        for i in reached:
+            for e in edges[i]:
+                if room[e] > 1e-9 and ends[e] not in steps:
+                    steps[ends[e]] = steps[i] + 1
+                    reached.append(ends[e])
+        if sink not in steps:
+            return [i in steps for i in range(len(costs))]
+        tried, path, i = [0] * len(edges), [], source
+        while True:
+            if i == sink:
+                flow = min(room[e] for e in path)
+                for e in path:
+                    room[e] -= flow
+                    room[e ^ 1] += flow
+                full = next(k for k, e in enumerate(path) if room[e] <= 1e-9)
+                i = ends[path[full] ^ 1]
+                del path[full:]
+            elif tried[i] < len(edges[i]):
+                e = edges[i][tried[i]]
+                if room[e] > 1e-9 and steps.get(ends[e]) == steps[i] + 1:
+                    path.append(e)
+                    i = ends[e]
+                else:
+                    tried[i] += 1
+            elif path:
+                i = ends[path.pop() ^ 1]
+                tried[i] += 1
+            else:
+                break
+
+
+def block_features(block: Block, text: str) -> tuple[float, ...]:
+    """What ``WEIGHTS`` weigh."""
+    return (1.0, min(text.count(" ") / 10, 3.0), min(1.0, block.linked / len(text)),
+            float(block.evidence == IN_PART), float(block.evidence == IN_CONTENT))
+
+
+def fit_weights(pages: list[str]) -> tuple[float, ...]:
+    """Logistic regression over the blocks of pages with an article element, which is
+    hidden from it; without such pages the starting weights stay."""
+    rows, boilerplate = [], []
+    for page in pages:
+        marked = [b.evidence == IN_ARTICLE for b in blocks_of(page)]
+        for block, content in zip(blocks_of(page, articles=False), marked):
+            if any(marked) and (text := block.text):
+                rows.append(block_features(block, text))
+                boilerplate.append(not content)
+    start = weights = np.array(WEIGHTS)
+    x, y = np.array(rows).reshape(-1, len(start)), np.array(boilerplate, float)
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = x.T @ (p - y) + TRUST * (weights - start)
+        weights = weights - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + TRUST * np.eye(len(start)), slope)
+    return tuple(weights.tolist())
+
+
+def main_text(page: str | None, weights: tuple[float, ...] = WEIGHTS) -> str:
+    """The content blocks of a page, joined by one space; null and empty pages have none.
+
+    A page on which nothing looks like content, such as a single short line, is
+    content but for its marked boilerplate and its links.
+    """
     blocks = [(b, t) for b in blocks_of(page or "") if (t := b.text)]
     costs, ties, last = [], defaultdict(float), {}
     for i, (block, text) in enumerate(blocks):
-        links = min(1.0, block.linked / len(text))
-        odds = block.evidence + 1.0 - min(text.count(" ") / 10, 3.0) + 3.0 * links
+        odds = sum(w * x for w, x in zip(weights, block_features(block, text))) + IN_ARTICLE * (block.evidence == IN_ARTICLE)
         costs.append((math.log1p(math.exp(-odds)), math.log1p(math.exp(odds))))  # of calling it boilerplate, and content
         if i:
             before = blocks[i - 1][0].path
@@ -184,19 +245,29 @@ def main_text(page: str | None) -> str:
         if parent in last and last[parent] < i - 1:
             ties[last[parent], i] += TIE / 2
         last[parent] = i
-    return " ".join(text for (_, text), keep in zip(blocks, smallest_cut(costs, ties)) if keep)
+    kept = smallest_cut(costs, ties)
+    if not any(kept):
+        kept = [b.evidence != IN_PART and b.linked < len(t) for b, t in blocks]
+    return " ".join(text for (_, text), keep in zip(blocks, kept) if keep)
+
+
+def learn_weights(pages: DataFrame, page: str) -> tuple[float, ...]:
+    """Fits the classifier on up to ``MOST_PAGES`` pages that have an article element, chosen by hash."""
+    marked = pages.where(F.col(page).rlike("(?i)<(article|main)[ >]") & (F.length(page) <= LONGEST_EXAMPLE))
+    chosen = marked.select(F.xxhash64(page).alias("h"), F.col(page).alias("page")).orderBy("h", "page").limit(MOST_PAGES)
+    return fit_weights([r.page for r in chosen.collect()])
 
 
-def main_text_of(page: str) -> Column:
+def main_text_of(page: str, weights: tuple[float, ...] = WEIGHTS) -> Column:
     """The main text of a column of pages."""
     @F.pandas_udf("string")
     def extracted(pages: pd.Series) -> pd.Series:
-        return pd.Series([main_text(p) for p in pages], dtype=object)
+        return pd.Series([main_text(p, weights) for p in pages], dtype=object)
     return extracted(page)
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The main text of every row of the table ``pages``."""
+    """The main text of every row of the table ``pages``; an empty table gives an empty result."""
     pages = read_table(spark, base_dir, "pages")
-    return (pages.select("page_id", "url", main_text_of("html").alias("text"))
+    return (pages.select("page_id", "url", main_text_of("html", learn_weights(pages, "html")).alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

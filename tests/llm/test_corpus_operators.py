@@ -5,6 +5,7 @@ All texts, chat turns and credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 import time
@@ -14,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from muleguard.llm import chat_format, edit_leaks, mixing, ngram_join, quality_model, quality_rules, repeated_passages, secret_ledger, toxicity
-from muleguard.llm.main_text import main_text, smallest_cut
+from muleguard.llm.main_text import fit_weights, main_text, smallest_cut
 from muleguard.llm.subwords import SubwordClassifier
 from muleguard.session import work_path
 
@@ -251,6 +252,39 @@ def test_main_text_leaves_the_boilerplate():
     assert smallest_cut([(5, 0), (1, 2), (0, 5)], {(0, 1): 3, (1, 2): 0.5}) == [True, True, False]
 
 
+def test_the_cut_is_the_cheapest_of_all_labellings():
+    pick = random.Random(9)
+    for _ in range(150):
+        n = pick.randrange(1, 8)
+        costs = [(pick.random() * 3, pick.random() * 3) for _ in range(n)]
+        ties = {(i, j): pick.random() for i in range(n) for j in range(i + 1, n) if pick.random() < 0.5}
+        cost = lambda kept: sum(b if k else a for (a, b), k in zip(costs, kept)) + sum(c for (i, j), c in ties.items() if kept[i] != kept[j])
+        best = min(map(cost, itertools.product([True, False], repeat=n)))
+        assert cost(smallest_cut(costs, ties)) == pytest.approx(best)
+
+
+def test_plain_pages_have_a_main_text():
+    assert main_text("<p>Hello world</p>") == "Hello world"
+    assert main_text(f"<nav>Home</nav><p>{'word ' * 20}<p>End") == "word " * 20 + "End"
+    assert main_text("<nav>Home</nav><a href=x>More</a>") == ""
+    assert main_text("<article>AT&<b>amp;</b>T &amp; more</article>") == "AT&amp;T & more"
+
+
+def test_articles_teach_what_content_looks_like():
+    line = "Words of an article"  # made up: short lines as content, which the starting weights take for boilerplate
+    page = lambda tag, i: f"<div><a>Go to {i}</a></div><{tag}>" + f"<p>{line} {i}</p>" * 4 + f"</{tag}><div><a>Away from {i}</a></div>"
+    weights = fit_weights([page("article", i) for i in range(60)])
+    assert main_text(page("div", 7), weights) == " ".join([f"{line} 7"] * 4)
+    assert fit_weights([]) == fit_weights(["<p>No article"]) == pytest.approx(main_text.__defaults__[0])
+
+
+def test_a_page_of_many_blocks_takes_little_time():
+    page = "".join(f"<div><a>x {i}</a></div><p>{'w ' * (i % 40 + 1)}</p>" for i in range(10_000))
+    began = time.monotonic()
+    assert main_text(page)
+    assert time.monotonic() - began < 10
+
+
 def test_main_text_does_not_end_at_an_element_left_open():
     text = "A paragraph with a good number of words, as articles have them, and some more and more"
     page = f"<html><head><meta charset=utf-8><title>No</title><style>p {{}}</style><body><article><p>{text}</article>"
