@@ -6,7 +6,9 @@ from __future__ import annotations
 import hashlib
 
 from muleguard.operators.features import features_aligned
+from muleguard.plans import jobs
 
+from conftest import data_dir
 from ledgers import alerts, ledger, predict
 
 HEX = [hashlib.sha256(bytes([i])).hexdigest() for i in range(6)]
@@ -24,3 +26,8 @@ def test_wide_feature_rows_are_not_shuffled_for_the_lists(spark):
     assert set(rows) == set(HEX[:4]) and table.count() == 4
     assert rows[HEX[2]].send_count == 0 and rows[HEX[2]].acct_type == "01"
     assert rows[HEX[1]].recv_count == 1 and rows[HEX[1]].send_count == 1 and rows[HEX[1]].unique_recv_accts == 0
+
+
+def test_concentration_pairs_travel_by_key(spark):
+    plan = jobs.top_k_concentration_job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(from_acct" in plan and "md5(" in plan
