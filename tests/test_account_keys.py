@@ -31,3 +31,8 @@ def test_wide_feature_rows_are_not_shuffled_for_the_lists(spark):
 def test_concentration_pairs_travel_by_key(spark):
     plan = jobs.top_k_concentration_job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(from_acct" in plan and "md5(" in plan
+
+
+def test_degrees_travel_by_key(spark):
+    plan = jobs.distinct_counterparties_job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(from_acct" in plan and "md5(" in plan
