@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 
 from muleguard.operators.features import features_aligned
+from muleguard.operators.network import directed_pairs
 from muleguard.plans import jobs
 
 from conftest import data_dir
@@ -36,3 +37,8 @@ def test_concentration_pairs_travel_by_key(spark):
 def test_degrees_travel_by_key(spark):
     plan = jobs.distinct_counterparties_job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(from_acct" in plan and "md5(" in plan
+
+
+def test_network_pairs_are_short_keys(spark):
+    pairs = directed_pairs(ledger(spark, [transfer(HEX[0], HEX[1]), transfer(HEX[0], HEX[0]), transfer(None, HEX[1])]))
+    assert [(len(a), len(b)) for a, b in pairs.collect()] == [(16, 16)]
