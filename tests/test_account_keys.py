@@ -5,6 +5,9 @@ from __future__ import annotations
 
 import hashlib
 
+from muleguard.functions.parsing import pack_id, unpack_id
+from muleguard.operators import aggregates as agg
+from muleguard.operators.cleaning import clean_transactions
 from muleguard.operators.features import features_aligned
 from muleguard.operators.network import directed_pairs
 from muleguard.plans import jobs
@@ -19,6 +22,32 @@ def transfer(frm, to, amount="10", day="1"):
     return (frm, "01", to, "01", "N", amount, day, "90000", "TWD", "01")
 
 
+def test_packed_ids_read_back(spark):
+    ids = [*HEX, HEX[0].upper(), HEX[0][:63], HEX[0] + "0", "", "a", "é" * 16, "x" * 32, HEX[1][:32], HEX[2] + "\n", None]
+    df = spark.createDataFrame([(i,) for i in ids], "id string").select("id", pack_id("id").alias("p"))
+    rows = df.select("id", "p", unpack_id("p").alias("back")).collect()
+    assert [r.back for r in rows] == ids
+    assert len({bytes(r.p) for r in rows if r.p is not None}) == len(ids) - 1
+    assert len(rows[0].p) == 32
+
+
+def test_equal_totals_rank_by_id_text(spark):
+    # Five receivers with the same total, some ids not of the usual form.
+    receivers = [HEX[1], HEX[2], "0", "zz", HEX[3].upper()]
+    clean = clean_transactions(ledger(spark, [transfer(HEX[0], r) for r in receivers]))
+    top = agg.top_counterparties(agg.packed_pair_totals(clean)).where("direction = 'send'").orderBy("rank").collect()
+    assert [r.counterparty for r in top] == sorted(receivers)[:3]
+    assert [r["rank"] for r in top] == [1, 2, 3]
+
+
+def test_pair_shuffles_carry_no_id_texts(spark):
+    clean = clean_transactions(ledger(spark, [transfer(HEX[0], HEX[1])]))
+    types = dict(agg.packed_pair_totals(clean).dtypes)
+    assert types["from_acct"] == types["to_acct"] == "binary"
+    keyed = agg.pair_totals(agg.with_account_keys(clean, "from_acct", "to_acct"))
+    assert len(keyed.first().from_acct) == 16
+
+
 def test_wide_feature_rows_are_not_shuffled_for_the_lists(spark):
     txn = ledger(spark, [transfer(HEX[0], HEX[1]), transfer(HEX[1], None)])
     table = features_aligned(txn, alerts(spark, [HEX[2], HEX[0]]), predict(spark, [HEX[3], HEX[3]]))
