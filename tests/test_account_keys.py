@@ -11,6 +11,7 @@ from muleguard.operators.cleaning import clean_transactions
 from muleguard.operators.features import features_aligned
 from muleguard.operators.network import directed_pairs
 from muleguard.plans import jobs
+from muleguard.sources.ingest import ledger_ingest
 
 from conftest import data_dir
 from ledgers import alerts, ledger, predict
@@ -71,3 +72,10 @@ def test_degrees_travel_by_key(spark):
 def test_network_pairs_are_short_keys(spark):
     pairs = directed_pairs(ledger(spark, [transfer(HEX[0], HEX[1]), transfer(HEX[0], HEX[0]), transfer(None, HEX[1])]))
     assert [(len(a), len(b)) for a, b in pairs.collect()] == [(16, 16)]
+
+
+def test_typed_ledger_is_stored_compactly(spark, tmp_path):
+    source, target = str(tmp_path / "raw"), str(tmp_path / "typed")
+    ledger(spark, [transfer(HEX[0], HEX[1])]).write.parquet(source)
+    assert ledger_ingest(spark, source, target, str(tmp_path / "report")).count() == 1
+    assert all(".zstd." in f.name for f in (tmp_path / "typed").glob("*/*.parquet"))
