@@ -11,6 +11,7 @@ from muleguard.operators.cleaning import clean_transactions
 from muleguard.operators.features import features_aligned
 from muleguard.operators.network import directed_pairs
 from muleguard.plans import jobs
+from muleguard.sources.ingest import deduplicated_ledger
 from muleguard.sources.ingest import ledger_ingest
 
 from conftest import data_dir
@@ -79,3 +80,19 @@ def test_typed_ledger_is_stored_compactly(spark, tmp_path):
     ledger(spark, [transfer(HEX[0], HEX[1])]).write.parquet(source)
     assert ledger_ingest(spark, source, target, str(tmp_path / "report")).count() == 1
     assert all(".zstd." in f.name for f in (tmp_path / "typed").glob("*/*.parquet"))
+
+
+def test_repeats_merge_on_both_ways(spark):
+    rows = [transfer("a", "b"), transfer("a", "b"), transfer("a", None), transfer(None, "a"), transfer("a", "b", "10.0")]
+    raw = ledger(spark, rows, load_days=[3, 1, 1, 2, 5])
+    want = {("a", "b", 1, 3, 2), ("a", None, 1, 1, 1), (None, "a", 2, 2, 1), ("a", "b", 5, 5, 1)}
+    for most in (0, 10):
+        got = deduplicated_ledger(raw, most_repeated=most).select(
+            "from_acct", "to_acct", "load_day", "last_load_day", "n_deliveries").collect()
+        assert len(got) == 4 and {tuple(r) for r in got} == want
+
+
+def test_rows_without_repeats_are_not_shuffled(spark):
+    raw = ledger(spark, [transfer("a", "b"), transfer("a", "b"), transfer("c", "d")])
+    plan = deduplicated_ledger(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan
