@@ -9,8 +9,9 @@ small-star steps.
 
 Within a band, every text is first compared with the text of the smallest id alone,
 so a group of copies costs a comparison a text, not one a pair. Only texts that are
-still apart after that are compared with each other. Texts at the threshold share
-none of the 32 bands with a chance of one in twenty million.
+still apart after that are compared with each other, inside the task that holds their
+band. Texts at the threshold share none of the 32 bands with a chance of one in twenty
+million.
 """
 
 from __future__ import annotations
@@ -94,10 +95,10 @@ def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _agreeing(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs whose signatures agree often enough, with the number of minima that agree."""
+    """Pairs whose signatures agree often enough."""
     for frame in frames:
         agree = _agreement(_matrix(frame.a_minima), _matrix(frame.b_minima))
-        yield frame.assign(agree=agree).loc[agree >= LEAST_AGREEING, ["a", "b", "agree"]]
+        yield frame.loc[agree >= LEAST_AGREEING, ["a", "b"]]
 
 
 def _whole_bands(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
@@ -113,25 +114,50 @@ def _whole_bands(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame,
         yield rest, np.array([0, len(rest)])
 
 
-def _apart(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of one band in different groups whose signatures agree often enough. A pair
-    that shares several bands is found in the first of them only."""
+def _partners(frame: pd.DataFrame, edges: np.ndarray, groups: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """Edges of a band, a row of it, and the earlier rows in other groups whose signatures
+    agree with it often enough, the likeliest first. A pair that shares several bands is
+    found in the first of them only. ``groups`` may change between two rows."""
+    minima, own, within = _matrix(frame.minima), frame.own.to_numpy(), frame.within.to_numpy()
+    codes = np.frombuffer(b"".join(frame.codes), np.uint32).reshape(-1, BANDS)
+    place = (codes == frame.band.to_numpy().astype(np.uint32)[:, None]).argmax(1)
+    for start, end in zip(edges[:-1], edges[1:]):
+        for i in range(start + 1, end):
+            others = start + np.flatnonzero((groups[start:i] != groups[i]) & (within[i] | (own[start:i] != own[i])))
+            agree = _agreement(minima[others], minima[i])
+            near = np.flatnonzero(agree >= LEAST_AGREEING)
+            near = near[(codes[others[near]] == codes[i]).argmax(1) == place[i]]
+            if len(near):
+                yield start, end, i, others[near[np.argsort(-agree[near], kind="stable")]]
+
+
+def _with_partners(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows that have a partner in their band."""
     for frame, edges in _whole_bands(frames):
-        ids, groups, minima = frame.doc_id.to_numpy(), frame.component.to_numpy(), _matrix(frame.minima)
-        own, within = frame.own.to_numpy(), frame.within.to_numpy()
-        codes = np.frombuffer(b"".join(frame.codes), np.uint32).reshape(-1, BANDS)
-        place = (codes == frame.band.to_numpy().astype(np.uint32)[:, None]).argmax(1)
-        found = [np.empty((0, 3), np.int64)]
-        for start, end in zip(edges[:-1], edges[1:]):
-            for i in range(start + 1, end):
-                others = start + np.flatnonzero((groups[start:i] != groups[i]) & (within[i] | (own[start:i] != own[i])))
-                agree = _agreement(minima[others], minima[i])
-                near = np.flatnonzero(agree >= LEAST_AGREEING)
-                near = near[(codes[others[near]] == codes[i]).argmax(1) == place[i]]
-                if len(near):
-                    partners = ids[others[near]]
-                    found.append(np.stack([np.maximum(partners, ids[i]), np.minimum(partners, ids[i]), agree[near]], 1))
-        yield pd.DataFrame(np.concatenate(found), columns=["a", "b", "agree"])
+        kept = np.zeros(len(frame), bool)
+        for _, _, i, others in _partners(frame, edges, frame.component.to_numpy()):
+            kept[i] = kept[others] = True
+        yield frame[kept]
+
+
+def _bridges(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links between the groups of a band, as few as it takes to join those that have any."""
+    for frame, edges in _whole_bands(frames):
+        ids, groups, found = frame.doc_id.to_numpy(), frame.component.to_numpy(copy=True), []
+        sets = list(shingle_sets(frame.text.tolist()))
+        for start, end, i, others in _partners(frame, edges, groups):
+            band = groups[start:end]
+            for j in others:
+                if groups[j] != groups[i] and _alike(sets[i], sets[j]):
+                    found.append((max(ids[i], ids[j]), min(ids[i], ids[j])))
+                    band[band == groups[j]] = groups[i]
+        yield pd.DataFrame(np.array(found, np.int64).reshape(-1, 2), columns=["a", "b"])
+
+
+def _alike(left: np.ndarray, right: np.ndarray) -> bool:
+    """Whether two shingle sets have a Jaccard similarity of 0.8 or more."""
+    shared = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * shared >= 80 * (len(left) + len(right) - shared)
 
 
 def _linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -139,20 +165,13 @@ def _linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         alike = np.zeros(len(frame), bool)
         for i, (left, right) in enumerate(zip(shingle_sets(frame.a_text.tolist()), shingle_sets(frame.b_text.tolist()))):
-            shared = len(np.intersect1d(left, right, assume_unique=True))
-            alike[i] = 100 * shared >= 80 * (len(left) + len(right) - shared)
+            alike[i] = _alike(left, right)
         yield frame.loc[alike, ["a", "b"]]
 
 
 def _confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     a, b = (docs.select(F.col("doc_id").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
-    return pairs.select("a", "b").join(a, "a").join(b, "b").mapInPandas(_linked, "a long, b long")
-
-
-def _best(pairs: DataFrame) -> DataFrame:
-    """For each text the partner whose signature is most alike, the smallest id on ties."""
-    best = pairs.groupBy("a").agg(F.max(F.struct("agree", (-F.col("b")).alias("b"))).alias("best"))
-    return best.select("a", (-F.col("best.b")).alias("b"))
+    return pairs.join(a, "a").join(b, "b").mapInPandas(_linked, "a long, b long")
 
 
 def _in_groups(rows: DataFrame, groups: DataFrame, node: str) -> DataFrame:
@@ -161,11 +180,6 @@ def _in_groups(rows: DataFrame, groups: DataFrame, node: str) -> DataFrame:
     return rows.join(named, node, "left").withColumn("component", F.coalesce("component", node))
 
 
-def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    a = _in_groups(pairs, groups, "a").withColumnRenamed("component", "a_component")
-    return _in_groups(a, groups, "b").where("a_component <> component").select("a", "b", "agree")
-
-
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text).
 
@@ -186,12 +200,12 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
     # Each text with the smallest id of its bands.
     pairs = members.where("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
-    pairs = stored(pairs.join(minima["a"], "a").join(minima["b"], "b").mapInPandas(_agreeing, "a long, b long, agree int"), "pairs")
+    pairs = stored(pairs.join(minima["a"], "a").join(minima["b"], "b").mapInPandas(_agreeing, "a long, b long"), "pairs")
     links = stored(_confirm(pairs, docs), "links")
     groups = components(links)
 
-    # Texts of one band that are still in different groups, the likeliest partner first. Block i of a crowded band meets every block j in part (i, j),
-    # and itself in part (i, i).
+    # Texts of one band that are still in different groups. Block i of a crowded band meets every
+    # block j in part (i, j), and itself in part (i, i).
     placed = stored(_in_groups(members, groups, "doc_id"), "placed-members")
     split = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
@@ -202,10 +216,12 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
              .join(classes.select("doc_id", "codes", "minima"), "doc_id")
              .select("band", "part", "own", "within", "doc_id", "component", "codes", "minima"))
     apart = apart.repartition("band", "part").sortWithinPartitions("band", "part")
-    pairs = stored(apart.mapInPandas(_apart, "a long, b long, agree int").distinct(), "pairs")
-    for choose in (_best, lambda rest: rest):
-        links = stored(links.union(_confirm(choose(_between_groups(pairs, groups)), docs)), "links")
-        groups = components(links)
+    # Candidate pairs can be as many as the square of a group, so they never become rows:
+    # the texts travel to their bands and are compared there.
+    near = stored(apart.mapInPandas(_with_partners, apart.schema), "near-texts")
+    texts = docs.join(near.select("doc_id").distinct(), "doc_id", "left_semi")
+    near = near.join(texts, "doc_id").repartition("band", "part").sortWithinPartitions("band", "part")
+    groups = components(stored(links.union(near.mapInPandas(_bridges, "a long, b long")), "links"))
 
     named = _in_groups(classes.select("set_id", "doc_id"), groups, "doc_id").select("set_id", F.col("component").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))

@@ -103,6 +103,27 @@ def test_minhash_groups_match_brute_force(spark, monkeypatch, block):
     assert minhash_groups.near_copy_groups(docs.limit(0)).count() == 0
 
 
+def test_texts_just_below_the_threshold_are_not_paired_up_in_tables(spark, monkeypatch):
+    rows, pick = {}, np.random.default_rng(3)
+
+    def counted(df, name):
+        table = stored(df, name)
+        rows[name] = max(rows.get(name, 0), table.count())
+        return table
+
+    stored = minhash_groups.stored
+    monkeypatch.setattr(minhash_groups, "stored", counted)
+    base, texts = prose(77, 400), []
+    for copy in range(90):  # any two share about 0.75 of their shingles
+        words = list(base)
+        for place in pick.choice(400, 7, replace=False):
+            words[place] = f"edit{copy}-{place}"
+        texts.append((copy, " ".join(words)))
+    got = minhash_groups.near_copy_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert got.where("kept").count() > 45
+    assert max(rows.values()) <= rows["band-members"] <= minhash_groups.BANDS * 90
+
+
 def test_signatures_estimate_similarity():
     a = np.random.default_rng(5).integers(1, 1 << 63, 1000, dtype=np.uint64)
     for shared in (200, 500, 889):
