@@ -96,3 +96,14 @@ def test_rows_without_repeats_are_not_shuffled(spark):
     raw = ledger(spark, [transfer("a", "b"), transfer("a", "b"), transfer("c", "d")])
     plan = deduplicated_ledger(raw)._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" in plan and "LeftSemi" in plan
+
+
+def test_shares_of_the_largest_do_not_sort_by_counterparty(spark):
+    txn = [transfer(HEX[0], r) for r in HEX[1:]] + [transfer(HEX[0], HEX[1])]
+    keyed = agg.with_account_keys(clean_transactions(ledger(spark, txn)), "from_acct", "to_acct")
+    stats = agg.counterparty_stats(agg.pair_legs(agg.pair_totals(keyed)))
+    plan = stats._jdf.queryExecution().executedPlan().toString()
+    limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line and "[" in line]
+    assert limits and not any("cp#" in line for line in limits)
+    sender = stats.orderBy("unique_recv_accts", ascending=False).first()
+    assert sender.unique_recv_accts == 5 and abs(sender.top3_send_concentration - 40 / 60) < 1e-12
