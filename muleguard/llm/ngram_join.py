@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ COARSE = 8
 LEAF = 64
 #: Members of one key that one task compares; a larger key is compared block by block.
 BLOCK = 16_384
+#: Texts that are taken out of an Arrow batch at once when pairs are verified.
+PIECE = 256
 
 _SEED = np.random.default_rng(21).integers(1, 1 << 62, (2, KEYS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SIGNATURE = "doc_id long, n_shingles long, set_id binary, keys array<long>, counts binary"
@@ -143,16 +146,35 @@ def _search(every: bool):
     return search
 
 
-def _verify(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    last, known = None, None
-    for frame in frames:
-        linked = np.zeros(len(frame), bool)
-        for i, (b, left, right) in enumerate(zip(frame.b, shingle_sets(frame.a_text), frame.b_text)):
-            if b != last:
-                last, known = b, next(shingle_sets(pd.Series([right])))
-            shared = len(np.intersect1d(left, known, assume_unique=True))
-            linked[i] = 100 * shared >= 80 * (len(left) + len(known) - shared)
-        yield frame.loc[linked, ["a", "b"]]
+def _verify(batches_of_texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that link. Rows come sorted by ``b``, its own text (or texts) before those of its partners."""
+    last, known = None, []
+    for batch in batches_of_texts:
+        for start in range(0, batch.num_rows, PIECE):
+            frame = batch.slice(start, PIECE).to_pandas()
+            linked = np.zeros(len(frame), bool)
+            for i, (b, own, shingles) in enumerate(zip(frame.b, frame.own, shingle_sets(frame.text))):
+                if b != last:
+                    last, known = b, []
+                if own:
+                    known.append(shingles)
+                else:
+                    linked[i] = any(_alike(shingles, other) for other in known)
+            yield pa.RecordBatch.from_pandas(frame.loc[linked, ["a", "b"]], preserve_index=False)
+
+
+def _alike(left: np.ndarray, right: np.ndarray) -> bool:
+    shared = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * shared >= 80 * (len(left) + len(right) - shared)
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full sets are alike. A text that many pairs share as ``b`` travels once."""
+    partners = pairs.join(docs.select(F.col("doc_id").alias("a"), "text"), "a").select("a", "b", F.lit(False).alias("own"), "text")
+    own = docs.join(pairs.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_semi").select(
+        F.col("doc_id").alias("a"), F.col("doc_id").alias("b"), F.lit(True).alias("own"), "text")
+    rows = own.union(partners).repartition("b").sortWithinPartitions("b", F.desc("own"))
+    return rows.mapInArrow(_verify, "a long, b long")
 
 
 def linked_groups(docs: DataFrame) -> DataFrame:
@@ -184,8 +206,7 @@ def linked_groups(docs: DataFrame) -> DataFrame:
             groups, keyed.doc_id == groups.node, "left").withColumn("component", F.coalesce("component", "doc_id")).drop("node")
         pairs = stored(members.repartition("key", "part").sortWithinPartitions("key", "part", "n_shingles", "doc_id")
                        .mapInPandas(_search(every), "a long, b long").distinct(), "pairs")
-        a, b = (docs.select(F.col("doc_id").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab")
-        found = pairs.join(a, "a").join(b, "b").mapInPandas(_verify, "a long, b long")
+        found = confirmed(pairs, docs)
         links = stored(found if links is None else links.union(found), "links")
         groups = components(links)
     named = (classes.select("set_id", "doc_id").join(groups, F.col("doc_id") == F.col("node"), "left")

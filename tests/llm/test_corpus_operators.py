@@ -61,6 +61,15 @@ def test_near_copies_match_brute_force(docs, texts):
     assert sorted(i or 0 for i in kept) == sorted([0] + [i for i in texts if want[i] == i])
 
 
+def test_no_row_carries_two_texts_when_pairs_are_verified(spark):
+    texts = [(1, "a b c d e f"), (2, "A b c d e f"), (3, "x y z"), (4, None), (5, "a b c d e f")]
+    pairs = spark.createDataFrame([(2, 1), (3, 1), (4, 1), (5, 1), (3, 2)], "a long, b long")
+    links = ngram_join.confirmed(pairs, spark.createDataFrame(texts, "doc_id long, text string"))
+    sent = re.findall(r"_verify\(([^)]*)\)", links._jdf.queryExecution().executedPlan().toString())
+    assert sent and all(columns.count("text") == 1 for columns in sent)
+    assert sorted(map(tuple, links.collect())) == [(2, 1), (5, 1)]
+
+
 def test_repeated_passages_match_brute_force(docs, texts):
     first, want = {}, {}
     for i, t in sorted(texts.items()):
