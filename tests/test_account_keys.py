@@ -7,6 +7,7 @@ import hashlib
 
 from muleguard.functions.parsing import pack_id, unpack_id
 from muleguard.operators import aggregates as agg
+from muleguard.operators import features
 from muleguard.operators.cleaning import clean_transactions
 from muleguard.operators.features import features_aligned
 from muleguard.operators.network import directed_pairs
@@ -60,6 +61,22 @@ def test_wide_feature_rows_are_not_shuffled_for_the_lists(spark):
     assert rows[HEX[1]].recv_count == 1 and rows[HEX[1]].send_count == 1 and rows[HEX[1]].unique_recv_accts == 0
 
 
+def test_feature_aggregates_travel_under_packed_ids(spark, monkeypatch):
+    aggregate, types = features.account_aggregates, []
+
+    def watched(legs, names):
+        types.append(dict(legs.dtypes)["acct"])
+        return aggregate(legs, names)
+
+    monkeypatch.setattr(features, "account_aggregates", watched)
+    txn = ledger(spark, [transfer(HEX[0], "other id", "10"), transfer(HEX[0], HEX[1], "x")])
+    aligned = features.features_aligned(txn, alerts(spark, []), predict(spark, ["listed"])).collect()
+    enhanced = features.features_enhanced(txn).collect()
+    assert types == ["binary", "binary"]
+    assert {r.acct: r.avg_send_amt for r in aligned} == {HEX[0]: 5.0, HEX[1]: 0.0, "other id": 0.0, "listed": 0.0}
+    assert {r.acct: r.avg_send_amt for r in enhanced} == {HEX[0]: 10.0, HEX[1]: 0.0, "other id": 0.0}
+
+
 def test_concentration_pairs_travel_by_key(spark):
     plan = jobs.top_k_concentration_job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(from_acct" in plan and "md5(" in plan
