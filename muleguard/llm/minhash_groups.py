@@ -201,7 +201,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     # Each text with the smallest id of its bands.
     pairs = members.where("doc_id > first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
     pairs = stored(pairs.join(minima["a"], "a").join(minima["b"], "b").mapInPandas(_agreeing, "a long, b long"), "pairs")
-    links = stored(_confirm(pairs, docs), "links")
+    # Only texts that share a band are ever compared, so the others are sorted out once.
+    texts = stored(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "band-texts")
+    links = stored(_confirm(pairs, texts), "links")
     groups = components(links)
 
     # Texts of one band that are still in different groups. Block i of a crowded band meets every
@@ -219,7 +221,6 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     # Candidate pairs can be as many as the square of a group, so they never become rows:
     # the texts travel to their bands and are compared there.
     near = stored(apart.mapInPandas(_with_partners, apart.schema), "near-texts")
-    texts = docs.join(near.select("doc_id").distinct(), "doc_id", "left_semi")
     near = near.join(texts, "doc_id").repartition("band", "part").sortWithinPartitions("band", "part")
     groups = components(stored(links.union(near.mapInPandas(_bridges, "a long, b long")), "links"))
 

@@ -124,6 +124,21 @@ def test_texts_just_below_the_threshold_are_not_paired_up_in_tables(spark, monke
     assert max(rows.values()) <= rows["band-members"] <= minhash_groups.BANDS * 90
 
 
+def test_only_texts_that_share_a_band_are_compared(spark, monkeypatch):
+    compared, confirm = [], minhash_groups._confirm
+
+    def watched(pairs, docs):
+        compared.extend(r.doc_id for r in docs.collect())
+        return confirm(pairs, docs)
+
+    monkeypatch.setattr(minhash_groups, "_confirm", watched)
+    texts = [(i, " ".join(f"t{i}-{k}" for k in range(60))) for i in range(20)]
+    texts.append((20, texts[3][1] + " more"))
+    got = minhash_groups.near_copy_groups(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id for r in got.where("NOT kept").collect()} == {20}
+    assert sorted(compared) == [3, 20]
+
+
 def test_signatures_estimate_similarity():
     a = np.random.default_rng(5).integers(1, 1 << 63, 1000, dtype=np.uint64)
     for shared in (200, 500, 889):
