@@ -124,3 +124,19 @@ def test_shares_of_the_largest_do_not_sort_by_counterparty(spark):
     assert limits and not any("cp#" in line for line in limits)
     sender = stats.orderBy("unique_recv_accts", ascending=False).first()
     assert sender.unique_recv_accts == 5 and abs(sender.top3_send_concentration - 40 / 60) < 1e-12
+
+
+def test_channels_are_counted_exactly_when_there_are_many(spark):
+    # More channels than one number has bits for, each used twice by the first sender.
+    rows = [(*transfer(HEX[0], HEX[1])[:9], f"c{i % 70}") for i in range(140)]
+    rows += [(*transfer(HEX[1], HEX[0])[:9], c) for c in ("c1", " c1", "c69", "c69", "")]
+    table = features_aligned(ledger(spark, rows), alerts(spark, []), predict(spark, []))
+    got = {r.acct: (r.channel_diversity_send, r.channel_diversity_recv) for r in table.collect()}
+    assert got == {HEX[0]: (70, 3), HEX[1]: (3, 70)}
+
+
+def test_common_channels_need_no_shuffle_of_their_own(spark):
+    clean = clean_transactions(ledger(spark, [transfer(HEX[0], HEX[1]), (*transfer(HEX[0], HEX[1])[:9], "02")]))
+    keyed = agg.with_account_keys(clean, "from_acct", "to_acct")
+    assert agg.rare_channel_counts(agg.transfer_legs(keyed), agg.common_channels(clean)).count() == 0
+    assert features_aligned(clean, alerts(spark, []), predict(spark, [])).where("channel_diversity_send = 2").count() == 1
