@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muleguard.llm.subwords import SubwordClassifier, training_rows
+from muleguard.llm.subwords import SubwordClassifier, fit_labelled
 from muleguard.llm.tables import fresh_name, read_table, stored
 
 log = logging.getLogger(__name__)
@@ -68,11 +68,8 @@ class DomainClassifier:
 def train_domains(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELS) -> DomainClassifier:
     """Learns the domains from the table of labels (doc_id, quality, toxic)."""
     domain = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 0)
-    rows = training_rows(docs, labels.withColumn("domain", domain), "domain", most)
-    if not len(rows):
-        return DomainClassifier(None)
     model = SubwordClassifier(classes=len(DOMAINS), lengths=(4,), pairs=True, steps=24_000, rate=2.0)
-    return DomainClassifier(model.fit(rows.text.tolist(), rows.label.tolist()))
+    return DomainClassifier(fit_labelled(model, docs, labels.withColumn("domain", domain), "domain", most))
 
 
 def _reachable(own: np.ndarray, goal: np.ndarray) -> np.ndarray:

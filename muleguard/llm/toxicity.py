@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from muleguard.llm.subwords import SubwordClassifier, scorer, training_rows
+from muleguard.llm.subwords import SubwordClassifier, fit_labelled, scorer
 from muleguard.llm.tables import read_table
 
 #: Labelled texts that the model is fitted on.
@@ -21,9 +21,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELS)
     """Fits (doc_id, text) to (doc_id, toxic); null texts count as empty, rows without label are left out.
 
     Without labels every text scores next to 0; an empty table gives an empty result."""
-    rows = training_rows(docs, labels, "toxic", most)
     model = SubwordClassifier(passage=PASSAGE_WORDS, fold=True, steps=40_000, rate=2.0)
-    return model.fit(rows.text.tolist(), rows.label.tolist())
+    return fit_labelled(model, docs, labels, "toxic", most) or model.fit([], [])
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -312,6 +312,18 @@ def test_subwords_find_unseen_spellings():
     assert scores[60] == scores[61]
 
 
+def test_models_learn_in_a_task(spark, monkeypatch):
+    here = []
+    monkeypatch.setattr(SubwordClassifier, "fit", lambda self, texts, labels: here.append(len(texts)) or self)
+    rows = [(i, "good plain words" if i % 2 else "xx yy zz", i % 2, 1 - i % 2) for i in range(40)]
+    docs = spark.createDataFrame(rows + [(40, None, None, None)], "doc_id long, text string, quality int, toxic int")
+    learned = [quality_model.train_quality(docs, docs), toxicity.train_toxicity(docs, docs), mixing.train_domains(docs, docs).model]
+    assert not here
+    for model in learned:
+        assert abs(np.diff(model.score(["good plain words", "xx yy zz"])[:, 0])[0]) > 0.5
+    assert mixing.train_domains(docs, docs.limit(0)).model is None
+
+
 def test_rates_reach_the_targets(spark):
     rows = [(10, [0.9, 0.05, 0.05])] * 80 + [(10, [0.1, 0.9, 0.0])] * 10 + [(10, [0.1, 0.0, 0.9])] * 10
     known = spark.createDataFrame([(r,) for r in rows], "domains struct<tokens: long, shares: array<double>>")
