@@ -4,6 +4,7 @@ form, and no shuffle of pairs carries their texts. All accounts are made up."""
 from __future__ import annotations
 
 import hashlib
+import re
 
 from muleguard.functions.parsing import pack_id, unpack_id
 from muleguard.operators import aggregates as agg
@@ -140,3 +141,22 @@ def test_common_channels_need_no_shuffle_of_their_own(spark):
     keyed = agg.with_account_keys(clean, "from_acct", "to_acct")
     assert agg.rare_channel_counts(agg.transfer_legs(keyed), agg.common_channels(clean)).count() == 0
     assert features_aligned(clean, alerts(spark, []), predict(spark, [])).where("channel_diversity_send = 2").count() == 1
+
+
+def test_only_repeated_pairs_are_sent_to_be_counted(spark):
+    rows = [transfer(HEX[0], HEX[1], "10"), transfer(HEX[0], HEX[1], "30"), transfer(HEX[0], HEX[2], "20"),
+            transfer(HEX[0], HEX[3], "x"), transfer(HEX[0], HEX[4], "5"), transfer(HEX[0], None, "1000"),
+            transfer(HEX[0], HEX[5], "35"), transfer(None, HEX[1], "7"), transfer(HEX[2], None, "9")]
+    for build in (lambda txn: features_aligned(txn, alerts(spark, []), predict(spark, [])), features.features_enhanced):
+        table = build(ledger(spark, rows))
+        got = {r.acct: r for r in table.collect()}
+        degrees = {a: (r.unique_recv_accts, r.unique_send_accts) for a, r in got.items()}
+        assert degrees == {HEX[0]: (5, 0)} | {a: (0, 1) for a in HEX[1:]}
+        sender = got[HEX[0]]
+        assert sender.total_send_amt == 1100 and abs(sender.top3_send_concentration - 0.95) < 1e-12
+        assert got[HEX[2]].top3_send_concentration == 0 and got[HEX[1]].top3_recv_concentration == 1
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert re.search(r"Filter .*n_txn#\d+L > 1\)", plan)
+        # Equal columns let Spark shuffle the pairs once for both uses.
+        pairs = [line for line in plan.splitlines() if "Aggregate [from_acct" in line]
+        assert len(pairs) == 2 and all("AS total_amt" in line and "AS n_txn" in line for line in pairs)
